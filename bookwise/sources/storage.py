@@ -96,3 +96,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def materialize(df: DataFrame, source_dir: str | None = None) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    Used for small intermediate results that several branches of a job read
+    (a daily series feeding a backtest, a refit and a report), so the star
+    schema under them is built once.  When the session names no checkpoint
+    folder, one is set under the warehouse folder (shared storage on a
+    cluster), never a machine-local temporary folder.
+    """
+    from bookwise.session import checkpoint_dir
+
+    spark = df.sparkSession
+    checkpoint_dir(spark, warehouse_root(spark, source_dir) + "/_checkpoints")
+    return df.checkpoint(eager=True)
