@@ -47,15 +47,18 @@ def _last(df: DataFrame, key: str, cols: dict[str, object]) -> DataFrame:
             .drop("load_seq"))
 
 
-def build_fact(src: Sources, d: dict[str, DataFrame]) -> DataFrame:
+def build_fact(src: Sources, d: dict[str, DataFrame], reservations: DataFrame | None = None,
+               collapse: bool = True) -> DataFrame:
     """Resolve the ten dimension keys and eight measures per reservation row,
     then collapse to one row per distinct key combination (MAX per measure).
 
     ``d`` holds the dimensions: reservation, service, event, provider,
-    category, evaluation, beneficiary, complaint and date.
+    category, evaluation, beneficiary, complaint and date.  ``reservations``
+    replaces the reservation sheet (a micro-batch of a stream, for example);
+    ``collapse=False`` returns the resolved rows before the collapse.
     """
-    r = src.table("reservations", ["id_reservation", "id_service", "id_event",
-                                   "reservation_date", "final_price"])
+    r = (reservations if reservations is not None else src.table("reservations")).select(
+        "id_reservation", "id_service", "id_event", "reservation_date", "final_price")
     r = r.withColumn("_r_day", F.to_date(parse_java_date("reservation_date")))
 
     # Fact-sized lookups keyed by reservation id first: the sort-merge joins
@@ -127,7 +130,7 @@ def build_fact(src: Sources, d: dict[str, DataFrame]) -> DataFrame:
         parse_int("_reservations", blank=0).alias("reservations"),
         parse_int("_mkt", blank=0).alias("marketing_spend"),
         parse_int("_newb", blank=0).alias("new_beneficiaries"))
-    return collapse_to_grain(rows)
+    return collapse_to_grain(rows) if collapse else rows
 
 
 def collapse_to_grain(rows: DataFrame, keys=FACT_KEYS, measures=FACT_MEASURES) -> DataFrame:
