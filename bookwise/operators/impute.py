@@ -102,7 +102,8 @@ def knn_impute(df: DataFrame, id_col: str, order_col: str, target: str, features
     est = nearest.groupBy("_pk", *features).agg(
         F.count_if(F.col("_d") == 0).alias("_zeros"),
         F.avg(F.when(F.col("_d") == 0, F.col("_d_target"))).alias("_zero_mean"),
-        F.try_divide(F.sum(F.col("_d_target") / F.col("_d")), F.sum(1.0 / F.col("_d"))).alias("_wmean"))
+        F.try_divide(F.sum(F.try_divide(F.col("_d_target"), F.col("_d"))),
+                     F.sum(F.try_divide(F.lit(1.0), F.col("_d")))).alias("_wmean"))
     est = est.select(*features, F.when(F.col("_zeros") > 0, F.col("_zero_mean")).otherwise(F.col("_wmean"))
                      .alias("_est"))
     cond = reduce(lambda a, b: a & b, [recips[f].eqNullSafe(est[f]) for f in features])
