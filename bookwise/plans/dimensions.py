@@ -234,3 +234,34 @@ def store_dim_date(spark: SparkSession, dates: DataFrame, target_dir: str | None
         dates = existing.join(dates.select("date_id"), "date_id", "left_anti").unionByName(dates)
     path = storage.write_snapshot(dates, table)
     return spark.read.parquet(path)
+
+
+REVIEWS = DimSpec("dim_reviews", "bk_reviews", "reviews_sk",
+                  ("reviews_sk", "bk_reviews", "username", "title", "description"))
+LOCATION = DimSpec("dim_location", "Code_Postal", "id_local",
+                   ("id_local", "Code_Postal", "Local", "Ville", "Adresse_Complete", "Pays"))
+SEASON = DimSpec("dim_saison", "idSaison", "sk_saison",
+                 ("sk_saison", "idSaison", "event_date", "saison", "weather_description"))
+
+
+def review_rows(reviews: DataFrame) -> DataFrame:
+    """First row per review key (NULL keys dropped): quotes stripped from the
+    title (NULL becomes 'Unknown'), blank descriptions become 'Unknown'."""
+    from bookwise.functions import strip_quotes
+    return per_key_rows(require_not_null(reviews, ["bk_reviews"]), "bk_reviews", first={
+        "username": F.col("username"), "title": strip_quotes(F.col("title"), "Unknown"),
+        "description": default_if_blank(F.col("description"), "Unknown")})
+
+
+def location_rows(locations: DataFrame) -> DataFrame:
+    """One row per postal code with the five columns of its last row."""
+    return per_key_rows(require_not_null(locations, ["Code_Postal"]), "Code_Postal", last={
+        c: F.col(c) for c in ("Local", "Ville", "Adresse_Complete", "Pays")})
+
+
+def season_rows(seasons: DataFrame) -> DataFrame:
+    """One row per season id: ISO event date parsed to a timestamp, season name and weather."""
+    from bookwise.functions import parse_any_date
+    return per_key_rows(require_not_null(seasons, ["idSaison"]), "idSaison", last={
+        "event_date": parse_any_date(F.col("event_date")), "saison": F.col("saison"),
+        "weather_description": F.col("weather_description")})
