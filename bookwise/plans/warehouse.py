@@ -300,3 +300,8 @@ def run_load_fact_keys_v2(spark: SparkSession, source_dir: str) -> DataFrame:
     # Append load: a run adds its rows; the returned frame is this run's rows.
     storage.write_table(rows, path, mode="append")
     return rows
+
+
+def run_load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension, 2022-01-01 for 1,826 days, upserted on ``date_id``."""
+    return Warehouse.persisted(spark, source_dir).dim_date()

@@ -112,7 +112,9 @@ dim_competitor AS (
     top_features, brand_description
   FROM compet_first),
 dim_date AS (
-  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS date
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS date, strftime(d, '%Y-%m') AS month,
+    year(d) AS year, quarter(d) AS quarter, CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS semester,
+    dayname(d) AS day
   FROM (SELECT CAST(range AS DATE) AS d
         FROM range(TIMESTAMP '2022-01-01', TIMESTAMP '2022-01-01' + INTERVAL 1826 DAY, INTERVAL 1 DAY))),
 ev_by_res AS ({last_row('evaluations', 'id_reservation')}),
@@ -168,4 +170,4 @@ def select_from(cte: str) -> str:
 FACT_RESERVATIONS_SQL = select_from("fact")
 DIM_SQL = {name: select_from(name) for name in (
     "dim_beneficiary", "dim_provider", "dim_category", "dim_service", "dim_event", "dim_reservation",
-    "dim_evaluation", "dim_complaint", "dim_competitor")}
+    "dim_evaluation", "dim_complaint", "dim_competitor", "dim_date")}
