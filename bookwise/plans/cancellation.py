@@ -43,7 +43,8 @@ def cancellation_events(fact: DataFrame, dim_reservation: DataFrame, dim_event:
          .where(F.col("event_date").isNotNull()))
     f = f.select("status", F.col("price").cast("double").alias("price"), "event_date", "category",
                  status_flag("status", "cancelled").alias("cancelled"))
-    return impute_median(f, "price")
+    # Materialised before the median pass so the fact is resolved once.
+    return impute_median(storage.materialize(f), "price")
 
 
 def monthly_cancellations(events: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def bucket_rows(reservations: DataFrame, services: DataFrame) -> DataFrame:
              .select("id_reservation", "_r.*").where(F.col("status").isNotNull()))
     svc = latest_per_key(services.select("id_service", "price", "load_seq"), "id_service") \
         .select("id_service", parse_int("price", dtype="bigint").cast("double").alias("price"))
-    rows = first.join(svc, "id_service", "left")
+    rows = storage.materialize(first.join(svc, "id_service", "left"))
     rows = impute_median(rows, "price")
     return rows.withColumns({"cancelled": status_flag("status", "cancelled"),
                              "confirmed": status_flag("status", "confirmed", case_sensitive=True),
@@ -118,6 +119,7 @@ def cancellation_buckets(rows: DataFrame, n: int = 48) -> DataFrame:
     """Index rows by arrival, cut into ``n`` buckets of ``count // n`` rows (the
     last takes the rest), aggregate, add pseudo-calendar fields and rate lags,
     and drop rows with any NULL (the lag warm-up and single-row buckets)."""
+    rows = storage.materialize(rows)
     total = rows.count()
     size = max(1, total // n)
     indexed = assign_dense_keys(rows, "_idx", ["load_seq", "id_reservation"], start=0)
@@ -173,7 +175,7 @@ def run_cancellation_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_monthly_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cancellation aggregates by event month, densified with zeros."""
-    return monthly_cancellations(_events(spark, source_dir))
+    return storage.materialize(monthly_cancellations(_events(spark, source_dir)), source_dir)
 
 
 def run_cancellation_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bookwise.functions import is_weekend, key_to_date, weekday0
 from bookwise.operators import timeseries as ts
 from bookwise.plans.warehouse import Warehouse
+from bookwise.sources import storage
 
 
 def _with_ds(fact: DataFrame) -> DataFrame:
@@ -156,9 +157,21 @@ def run_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand_by_day(_wh(spark, source_dir).fact())
 
 
+def daily_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-category daily demand, materialised once: the series jobs below read
+    it more than once (range bounds, gap filling, windows), and it is a small
+    day-level aggregate of the fact."""
+    return storage.materialize(run_daily_demand_by_category(spark, source_dir), source_dir)
+
+
+def daily_by_category_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-category-key daily demand, materialised once (see ``daily_by_category``)."""
+    return storage.materialize(run_daily_demand_by_category_id(spark, source_dir), source_dir)
+
+
 def run_daily_demand_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense daily demand series, zero-filled."""
-    return filled_daily_demand(run_daily_demand_by_category(spark, source_dir))
+    return filled_daily_demand(daily_by_category(spark, source_dir))
 
 
 def run_demand_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,9 +181,9 @@ def run_demand_features_compact(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_category_demand_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-category dense daily demand with lag, rolling and weekend features."""
-    return category_features(run_daily_demand_by_category(spark, source_dir))
+    return category_features(daily_by_category(spark, source_dir))
 
 
 def run_demand_features_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full notebook feature set of the global daily series."""
-    return full_features(daily_for_full_features(run_daily_demand_by_category_id(spark, source_dir)))
+    return full_features(daily_for_full_features(daily_by_category_id(spark, source_dir)))

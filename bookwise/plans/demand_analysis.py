@@ -76,12 +76,12 @@ FULL_NUMERIC = [c for c in demand.FULL_FEATURES if c not in ("ds", "y")]
 
 def run_demand_series_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit of each category's daily demand series."""
-    return series_audit(demand.run_daily_demand_by_category(spark, source_dir))
+    return series_audit(demand.daily_by_category(spark, source_dir))
 
 
 def run_missing_demand_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar days inside each category's range without a demand row."""
-    return ts.missing_steps(demand.run_daily_demand_by_category(spark, source_dir), "ds", "category") \
+    return ts.missing_steps(demand.daily_by_category(spark, source_dir), "ds", "category") \
         .select("category", "ds")
 
 
