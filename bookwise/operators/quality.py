@@ -60,7 +60,8 @@ def quality_report(tables: dict[str, DataFrame], threshold: float = 95.0) -> Dat
     """Scores per table plus an ``ALL`` row whose overall is the mean of the
     table overalls; ``passed`` is overall >= threshold."""
     per = reduce(DataFrame.unionByName, [quality_scores(df, name) for name, df in tables.items()])
-    total = per.agg(F.bround(F.avg("overall"), 2).alias("overall")).select(
+    # Exact decimal mean, so a half-even tie rounds the same on every engine.
+    total = per.agg(F.bround(F.avg(F.col("overall").cast("decimal(10,2)")), 2).alias("overall")).select(
         F.lit("ALL").alias("table_name"), F.lit(None).cast("double").alias("completeness"),
         F.lit(None).cast("double").alias("uniqueness"), F.lit(None).cast("double").alias("validity"),
         F.col("overall").cast("double").alias("overall"))

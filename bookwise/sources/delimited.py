@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = True,
                     encoding: str = "UTF-8", quote: bool = True, mode: str = "overwrite") -> str:
     """Write ``df`` as delimited text (one folder of part files)."""
+    # Values are written exactly: no trimming of leading or trailing spaces.
     w = df.write.mode(mode).option("sep", sep).option("header", str(header).lower()) \
-        .option("encoding", encoding)
+        .option("encoding", encoding).option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false")
     if not quote:
         w = w.option("quote", "\u0000").option("escape", "\u0000")
     w.csv(path)
@@ -26,7 +28,8 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|",
     """Read delimited text with declared columns; empty lines are skipped and
     empty fields read as NULL."""
     r = spark.read.schema(schema).option("sep", sep).option("header", str(header).lower()) \
-        .option("encoding", encoding).option("mode", "PERMISSIVE")
+        .option("encoding", encoding).option("mode", "PERMISSIVE") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if not quote:
         r = r.option("quote", "\u0000").option("escape", "\u0000")
     return r.csv(path)
