@@ -121,25 +121,49 @@ def service_inputs(services: DataFrame) -> DataFrame:
                        F.coalesce(F.col("title"), F.lit("<null>")).alias("_title"), "title", "description")
 
 
+UNSEEN = "<unseen>"
+
+
 def fit_price_forest(rows: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42):
-    """Random forest of price on subcategory and title as categorical features."""
+    """Random forest of price on subcategory and title as categorical features.
+
+    Prices are heavy-tailed, so the forest fits ``log1p(price)`` and
+    predictions are mapped back: the estimate tracks the typical price of
+    similar services rather than a mean pulled up by a few very expensive
+    ones, and always stays inside the observed range.  The training rows are
+    also given once with the title masked, so a title never seen in training
+    falls back on its subcategory instead of an arbitrary branch.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
-    levels = rows.agg(F.count_distinct("_sub"), F.count_distinct("_title")).first()
+    train = rows.select("_sub", "_title", F.log1p("price").alias("_log_price"))
+    train = train.unionByName(train.withColumn("_title", F.lit(UNSEEN)))
+    levels = train.agg(F.count_distinct("_sub"), F.count_distinct("_title")).first()
     bins = max(32, int(levels[0]) + 2, int(levels[1]) + 2)
     stages = [StringIndexer(inputCol="_sub", outputCol="_sub_i", handleInvalid="keep"),
               StringIndexer(inputCol="_title", outputCol="_title_i", handleInvalid="keep"),
               VectorAssembler(inputCols=["_sub_i", "_title_i"], outputCol="features"),
-              RandomForestRegressor(labelCol="price", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed,
-                                    featureSubsetStrategy="all")]
-    return Pipeline(stages=stages).fit(rows)
+              RandomForestRegressor(labelCol="_log_price", predictionCol="_log_pred", numTrees=trees,
+                                    maxDepth=depth, maxBins=bins, seed=seed, featureSubsetStrategy="all")]
+    return Pipeline(stages=stages).fit(train)
+
+
+def predict_prices(model, rows: DataFrame) -> DataFrame:
+    """Predicted prices; titles unknown to the model use the masked-title branch."""
+    known = model.stages[1].labels
+    seen = rows.sparkSession.createDataFrame([(t,) for t in known], "_known string")
+    # The title vocabulary is the model's label list, bounded by the categories it learned.
+    rows = rows.join(F.broadcast(seen), rows["_title"] == seen["_known"], "left") \
+        .withColumn("_title", F.when(F.col("_known").isNull(), F.lit(UNSEEN)).otherwise(F.col("_title"))) \
+        .drop("_known")
+    return model.transform(rows).withColumn("prediction", F.expm1("_log_pred"))
 
 
 def forest_service_prices(services: DataFrame) -> DataFrame:
     rows = service_inputs(services)
     model = fit_price_forest(rows.where(F.col("price").isNotNull()))
-    pred = model.transform(rows)
+    pred = predict_prices(model, rows)
     return pred.select("id_service", F.coalesce("price", "prediction").alias("price"),
                        F.col("price").isNull().alias("imputed"))
 
