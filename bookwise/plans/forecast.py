@@ -327,19 +327,29 @@ def run_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_document(features_full: DataFrame, history: DataFrame, bt: DataFrame) -> DataFrame:
-    """One row: last 90 history points, future points, holdout points and holdout metrics."""
-    hist = _tag_last_rows(features_full, 90).where(F.col("_from_end") <= 90)
-    h = hist.agg(F.sort_array(F.collect_list(F.struct(F.col("ds"), F.col("y").cast("double").alias("y"))))
-                 .alias("history"))
-    f = history.where(F.col("kind") == "future").agg(F.sort_array(F.collect_list(
-        F.struct("ds", "yhat", "yhat_lower", "yhat_upper"))).alias("future"))
-    e = F.col("y") - F.col("yhat")
-    hold = bt.agg(F.sort_array(F.collect_list(F.struct("ds", "y", "yhat"))).alias("holdout"),
-                  F.struct(F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
-                           (F.avg(F.abs(e) / (F.col("y") + F.lit(1e-9))) * 100.0).alias("mape")).alias("metrics"))
-    # Three one-row aggregates side by side.
-    return h.join(f, how="inner", on=F.lit(True)).join(hold, how="inner", on=F.lit(True)) \
-        .select("history", "future", "holdout", "metrics")
+    """One row: last 90 history points, future points, holdout points and holdout metrics.
+
+    The three sources are tagged and unioned, and one aggregation builds all
+    four fields (each array is bounded: 90, horizon and holdout points).
+    """
+    hist = _tag_last_rows(features_full, 90).where(F.col("_from_end") <= 90).select(
+        F.lit("h").alias("_part"), "ds", F.col("y").cast("double").alias("y"),
+        F.lit(None).cast("double").alias("yhat"), F.lit(None).cast("double").alias("yhat_lower"),
+        F.lit(None).cast("double").alias("yhat_upper"))
+    fut = history.where(F.col("kind") == "future").select(
+        F.lit("f").alias("_part"), "ds", F.lit(None).cast("double").alias("y"), "yhat", "yhat_lower", "yhat_upper")
+    hold = bt.select(F.lit("o").alias("_part"), "ds", "y", "yhat", F.lit(None).cast("double").alias("yhat_lower"),
+                     F.lit(None).cast("double").alias("yhat_upper"))
+    rows = hist.unionByName(fut).unionByName(hold)
+    part = F.col("_part")
+    e = F.when(part == "o", F.col("y") - F.col("yhat"))
+    return rows.agg(
+        F.sort_array(F.collect_list(F.when(part == "h", F.struct("ds", "y")))).alias("history"),
+        F.sort_array(F.collect_list(F.when(part == "f", F.struct("ds", "yhat", "yhat_lower", "yhat_upper"))))
+        .alias("future"),
+        F.sort_array(F.collect_list(F.when(part == "o", F.struct("ds", "y", "yhat")))).alias("holdout"),
+        F.struct(F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+                 (F.avg(F.abs(e) / (F.col("y") + F.lit(1e-9))) * 100.0).alias("mape")).alias("metrics"))
 
 
 def run_forecast_dashboard_document(spark: SparkSession, source_dir: str) -> DataFrame:
