@@ -300,10 +300,12 @@ def repair_service_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = wh.dim_service()
     root = storage.warehouse_root(spark, source_dir)
     export = f"{root}/service_export"
-    delimited.write_delimited(dim, export, sep="|", header=True, encoding="ISO-8859-15", quote=False)
-    back = delimited.read_delimited(spark, export, "service_key BIGINT, service_bkey BIGINT, title STRING, "
-                                    "description STRING", sep="|", header=True, encoding="ISO-8859-15",
-                                    quote=False)
+    with delimited.legacy_charsets(spark):
+        delimited.write_delimited(dim, export, sep="|", header=True, encoding="ISO-8859-15", quote=False)
+        back = delimited.read_delimited(spark, export, "service_key BIGINT, service_bkey BIGINT, title STRING, "
+                                        "description STRING", sep="|", header=True, encoding="ISO-8859-15",
+                                        quote=False)
+        back = storage.materialize(back.select("service_bkey", "title", "description"), source_dir)
     rows = service_inputs(Sources(spark, source_dir).services)
     model = fit_title_classifier(rows.where(F.col("title").isNotNull() & F.col("description").isNotNull()))
     todo = back.where(F.col("title").isNull() & F.col("description").isNotNull())

@@ -7,8 +7,27 @@ charsets such as ISO-8859-15 need ``spark.sql.legacy.javaCharsets=true``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
+
+
+@contextmanager
+def legacy_charsets(spark: SparkSession):
+    """Allow single-byte charsets such as ISO-8859-15 while the block runs,
+    restoring the session's own setting afterwards."""
+    before = spark.conf.get(LEGACY_CHARSETS, None)
+    spark.conf.set(LEGACY_CHARSETS, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(LEGACY_CHARSETS)
+        else:
+            spark.conf.set(LEGACY_CHARSETS, before)
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = True,
                     encoding: str = "UTF-8", quote: bool = True, mode: str = "overwrite") -> str:
