@@ -395,3 +395,54 @@ def run_publish_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         delimited.write_delimited(written, f"{root}/{name}_csv", sep=",", header=True)
         out.append((name, written.count()))
     return spark.createDataFrame(out, "table_name STRING, rows BIGINT")
+
+
+# --------------------------------------------------------------------------
+# The basic dashboard preset: multiplicative model, WAPE accuracy and MAPE
+# over non-zero days, unclipped totals.
+
+BASIC_KPI_SCHEMA = "Name STRING, Value STRING, Status STRING"
+
+
+def basic_scores(bt: DataFrame | None) -> tuple[float, float]:
+    """(accuracy, mape) of the basic preset; series too short to backtest give (100, 0)."""
+    if bt is None:
+        return 100.0, 0.0
+    from bookwise.operators import metrics
+    r = bt.agg(metrics.wape_accuracy(), metrics.mape_nonzero(empty_zero_only=True)).first()
+    return float(r["accuracy"]), float(r["mape"])
+
+
+def forecast_kpis_basic(features: DataFrame) -> DataFrame:
+    spark = features.sparkSession
+    n = features.count()
+    if n == 0:
+        return spark.createDataFrame([], BASIC_KPI_SCHEMA)
+    acc, mape = basic_scores(backtest(features, fc.BASIC) if n > 60 else None)
+    total = final_forecast(features, fc.BASIC).where(F.col("_role") == "predict").agg(F.sum("yhat")).first()[0]
+    rows = [("Forecasted Reservations", str(float(round(total or 0.0))), "Next 30 Days"),
+            ("Model Accuracy", f"{round(acc, 1)}%", "Confidence"),
+            ("MAPE Risk", f"{round(mape, 1)}%", "Error Margin")]
+    return spark.createDataFrame(rows, BASIC_KPI_SCHEMA)
+
+
+def forecast_series_basic(final: DataFrame, by_category: DataFrame) -> DataFrame:
+    """Unclipped global forecast beside per-category actuals ('Total Forecast' when unmatched)."""
+    f = final.select(F.col("ds").alias("Date"), F.col("yhat").alias("Prediction"),
+                     F.col("yhat_lower").alias("Lower"), F.col("yhat_upper").alias("Upper"))
+    a = by_category.select(F.col("ds").alias("Date"), F.col("category").alias("Category"),
+                           F.col("y").cast("bigint").alias("Actual"))
+    return f.join(a, "Date", "left").select("Date", "Prediction", "Lower", "Upper",
+                                            F.coalesce("Category", F.lit("Total Forecast")).alias("Category"),
+                                            "Actual")
+
+
+def run_forecast_kpis_basic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basic dashboard KPIs: 30-day total, WAPE accuracy and non-zero MAPE as text."""
+    return forecast_kpis_basic(_Inputs(spark, source_dir).compact())
+
+
+def run_forecast_series_basic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basic dashboard series: unclipped forecast with bounds beside category actuals."""
+    inp = _Inputs(spark, source_dir)
+    return forecast_series_basic(final_forecast(inp.compact(), fc.BASIC), inp.by_category())
