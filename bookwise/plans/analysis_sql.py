@@ -250,3 +250,62 @@ n AS (SELECT bk_competitor,
 st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}" for c in ("starting_price", "rating_stars", "value_money", "functionality"))} FROM n)
 SELECT bk_competitor, {", ".join(f"({c} - m_{c}) / s_{c} AS z_{c}" for c in ("starting_price", "rating_stars", "value_money", "functionality"))}
 FROM n, st"""
+
+_FULL_NUMERIC = ["marketing_spend", "visitors", "new_beneficiaries", "avg_rating", "avg_price", "marketing_lag7",
+                 "marketing_lag14", "marketing_roll14", "visitors_roll7", "visitors_roll14", "dow", "month",
+                 "week_of_year", "is_weekend", "quarter", "y_lag7", "y_lag14", "y_roll7", "marketing_lag7_norm",
+                 "marketing_roll14_norm", "visitors_roll7_norm"]
+
+
+def _norm(c: str) -> str:
+    return (f"({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER () + 1e-9) AS {c}_norm")
+
+
+_FULL = WAREHOUSE_CTES + f""",
+byid AS (SELECT ds, category_id, sum(reservations) AS y, sum(marketing_spend) AS m, sum(visitors) AS v,
+  sum(new_beneficiaries) AS nb, avg(rating) AS ar, avg(final_price) AS ap
+  FROM fact_ds WHERE reservations > 0 GROUP BY ds, category_id),
+daily AS (SELECT ds, sum(y)::DOUBLE AS y, sum(m)::DOUBLE AS marketing_spend, sum(v)::DOUBLE AS visitors,
+  sum(nb)::DOUBLE AS new_beneficiaries, avg(ar) AS avg_rating, avg(ap) AS avg_price FROM byid GROUP BY ds),
+days AS (SELECT CAST(range AS DATE) AS ds FROM range(
+  (SELECT min(ds) FROM daily)::TIMESTAMP, (SELECT max(ds) FROM daily)::TIMESTAMP + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+dense AS (SELECT d.ds, coalesce(y, 0) AS y, coalesce(marketing_spend, 0) AS marketing_spend,
+  coalesce(visitors, 0) AS visitors, coalesce(new_beneficiaries, 0) AS new_beneficiaries,
+  coalesce(avg_rating, 0) AS avg_rating, coalesce(avg_price, 0) AS avg_price
+  FROM days d LEFT JOIN daily USING (ds)),
+feat AS (SELECT *,
+  lag(marketing_spend, 7) OVER w AS marketing_lag7, lag(marketing_spend, 14) OVER w AS marketing_lag14,
+  avg(marketing_spend) OVER (ORDER BY ds ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS marketing_roll14,
+  avg(visitors) OVER (ORDER BY ds ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS visitors_roll7,
+  avg(visitors) OVER (ORDER BY ds ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS visitors_roll14,
+  CAST(isodow(ds) - 1 AS INTEGER) AS dow, CAST(month(ds) AS INTEGER) AS month,
+  CAST(weekofyear(ds) AS INTEGER) AS week_of_year, CASE WHEN isodow(ds) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+  CAST(quarter(ds) AS INTEGER) AS quarter, lag(y, 7) OVER w AS y_lag7, lag(y, 14) OVER w AS y_lag14,
+  avg(y) OVER (ORDER BY ds ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS y_roll7,
+  row_number() OVER w AS rn
+  FROM dense WINDOW w AS (ORDER BY ds)),
+normed AS (SELECT *, {_norm('marketing_lag7')}, {_norm('marketing_roll14')}, {_norm('visitors_roll7')} FROM feat),
+full_features AS (SELECT ds, y, {", ".join(_FULL_NUMERIC)} FROM normed WHERE rn > 7)"""
+
+DEMAND_FEATURES_FULL_SQL = _FULL + " SELECT * FROM full_features"
+
+
+def _guarded_corr(a: str, b: str, same: bool = False) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    sa = f"stddev_samp(CASE WHEN {both} THEN {a} END)"
+    sb = f"stddev_samp(CASE WHEN {both} THEN {b} END)"
+    n = f"count(CASE WHEN {both} THEN 1 END)"
+    r = "1.0" if same else f"corr(CASE WHEN {both} THEN {a} END, CASE WHEN {both} THEN {b} END)"
+    return f"CASE WHEN {n} >= 2 AND {sa} > 0 AND {sb} > 0 THEN {r} END"
+
+
+DEMAND_CORRELATIONS_SQL = _FULL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {_guarded_corr(c, 'y')} AS r, count(CASE WHEN {c} IS NOT NULL AND y IS NOT NULL "
+    f"THEN 1 END) AS n FROM full_features" for c in _FULL_NUMERIC)
+
+_MATRIX_COLS = ["total_reservations", "avg_price", "std_price", "price_range", "month_num", "quarter", "is_q4",
+                "cancel_rate_lag1", "cancel_rate_lag2", "cancellation_rate"]
+
+CANCELLATION_CORRELATION_MATRIX_SQL = _BUCKETS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, {_guarded_corr(a, b, a == b)} AS r FROM buckets"
+    for a in _MATRIX_COLS for b in _MATRIX_COLS)

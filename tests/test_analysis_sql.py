@@ -29,6 +29,7 @@ CASES = {
     "missing_value_report": quality.run_missing_value_report,
     "quality_report": quality.run_quality_report,
     "standardize_competitor_features": imputation.run_standardize_competitor_features,
+    "cancellation_correlation_matrix": cancellation.run_cancellation_correlation_matrix,
 }
 
 
@@ -45,6 +46,13 @@ def test_odd_rows(spark, name):
     assert_same(CASES[name](spark, src), duck(src, getattr(analysis_sql, name.upper() + "_SQL")))
 
 
+def test_full_features_and_correlations(spark):
+    from bookwise.plans import demand
+    src = data_dir("sf0.001")
+    assert_same(demand.run_demand_features_full(spark, src), duck(src, analysis_sql.DEMAND_FEATURES_FULL_SQL))
+    assert_same(demand_analysis.run_demand_correlations(spark, src), duck(src, analysis_sql.DEMAND_CORRELATIONS_SQL))
+
+
 def test_fact_keys_v2(spark):
     src = data_dir("sf0.001")
     wh = Warehouse(spark, src)
