@@ -4,7 +4,7 @@ quality reports and source profiles, written from their definitions."""
 from __future__ import annotations
 
 from bookwise.plans.demand_sql import _BY_CATEGORY, _FILLED
-from bookwise.plans.warehouse_sql import WAREHOUSE_CTES, blank, jday, jtrim, pint, pint0
+from bookwise.plans.warehouse_sql import WAREHOUSE_CTES, blank, jtrim, pint
 
 _W = WAREHOUSE_CTES + "," + _BY_CATEGORY
 

@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from bookwise.operators import stats
 from bookwise.operators import timeseries as ts
