@@ -52,37 +52,44 @@ FACT_REFERENCES = {
 }
 
 
-def _check_row(table: str, column: str, kind: str, count) -> DataFrame:
-    return count.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                        F.lit(kind).alias("kind"), F.col("violations").cast("bigint"))
+def _as_rows(one_row: DataFrame, checks: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Turn one aggregated row into check rows: (table, column, kind, field of the count)."""
+    structs = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("kind"),
+                        F.col(field).cast("bigint").alias("violations")) for t, c, k, field in checks]
+    return one_row.select(F.explode(F.array(*structs)).alias("_c")).select("_c.*")
 
 
-def key_checks(table: str, df: DataFrame, column: str) -> list[DataFrame]:
-    """NOT NULL and UNIQUE checks of one key column."""
-    nulls = df.agg(F.count_if(F.col(column).isNull()).alias("violations"))
-    dup = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
-    return [_check_row(table, column, "not_null", nulls), _check_row(table, column, "unique", dup)]
+def _duplicates(df: DataFrame, column: str, alias: str) -> DataFrame:
+    """Rows whose non-NULL value occurs more than once, as a one-row count."""
+    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(alias)))
 
 
 def check_constraints(dims: dict[str, DataFrame], fact: DataFrame, fact_name: str = "fact_reservations") -> DataFrame:
     """Violations of key, NOT NULL and foreign-key constraints, one row per check
-    (checks without violations are listed with 0)."""
-    checks: list[DataFrame] = []
+    (checks without violations are listed with 0).
+
+    Each table's NOT NULL checks share one aggregation; uniqueness is one
+    grouped count per key column; foreign keys are anti joins against the
+    distinct parent keys.
+    """
+    parts: list[DataFrame] = []
     for name, (sk, bk) in DIM_KEYS.items():
         df = dims[name]
-        checks += key_checks(name, df, sk)
-        if bk != sk:
-            checks += key_checks(name, df, bk)
+        cols = [sk] if sk == bk else [sk, bk]
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)])
+        parts.append(_as_rows(nulls, [(name, c, "not_null", f"_null_{i}") for i, c in enumerate(cols)]))
+        for i, c in enumerate(cols):
+            parts.append(_as_rows(_duplicates(df, c, "_dup"), [(name, c, "unique", "_dup")]))
+    nulls = fact.agg(*[F.count_if(F.col(k).isNull()).alias(f"_null_{i}") for i, k in enumerate(FACT_KEYS)])
+    parts.append(_as_rows(nulls, [(fact_name, k, "not_null", f"_null_{i}") for i, k in enumerate(FACT_KEYS)]))
     for key in FACT_KEYS:
         dim_name, dim_key = FACT_REFERENCES[key]
-        nulls = fact.agg(F.count_if(F.col(key).isNull()).alias("violations"))
-        checks.append(_check_row(fact_name, key, "not_null", nulls))
         parents = dims[dim_name].select(F.col(dim_key).alias("_pk")).distinct()
         orphans = (fact.where(F.col(key).isNotNull()).join(parents, F.col(key) == F.col("_pk"), "left_anti")
-                   .agg(F.count(F.lit(1)).alias("violations")))
-        checks.append(_check_row(fact_name, key, "foreign_key", orphans))
-    return reduce(DataFrame.unionByName, checks)
+                   .agg(F.count(F.lit(1)).alias("_orphans")))
+        parts.append(_as_rows(orphans, [(fact_name, key, "foreign_key", "_orphans")]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
