@@ -107,10 +107,10 @@ def assign_dense_keys(df: DataFrame, key: str, order_by, start: int = 1,
     the first order column; every range is numbered by its own task and then
     shifted by the row counts of all earlier ranges.  For an arrival sequence
     such as ``load_seq`` a range holds at most ``width`` rows, so no task grows
-    with the data; the table of range sizes has one row per range and is the
-    only thing broadcast.  Everything stays lazy: no driver round trip, and a
-    recomputed partition gets the same numbers because ranges are a pure
-    function of the value.
+    with the data; the table of range sizes has one row per non-empty range
+    and the adaptive planner broadcasts it only when it is small.  Everything
+    stays lazy: no driver round trip, and a recomputed partition gets the
+    same numbers because ranges are a pure function of the value.
     """
     order = _cols(order_by)
     bucket = F.floor(F.col(order[0]) / F.lit(width))
@@ -122,10 +122,12 @@ def assign_dense_keys(df: DataFrame, key: str, order_by, start: int = 1,
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_range").asc_nulls_first()).rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(F.broadcast(offsets.select("_range", "_offset")),
-                          numbered["_range"].eqNullSafe(offsets["_range"]))
+    # One row per non-empty range: small for arrival sequences, but not bounded
+    # for sparse order values, so the join strategy is left to the runtime size.
+    offsets = offsets.select(F.col("_range").alias("_orange"), "_offset")
+    return (numbered.join(offsets, numbered["_range"].eqNullSafe(offsets["_orange"]))
             .withColumn(key, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+            .drop("_range", "_orange", "_local", "_offset"))
 
 
 def ordinal_buckets(df: DataFrame, order_by, n: int = 48, name: str = "bucket") -> DataFrame:
