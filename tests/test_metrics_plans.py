@@ -37,3 +37,14 @@ def test_create_warehouse(spark, tmp_path):
     assert "fact_reservations" in created and "staging/reservations" in created
     assert schemas.create_warehouse(spark, root) == []
     assert spark.read.parquet(f"{root}/fact_reservations").columns == list(FACT_COLUMNS)
+
+
+def test_scans_read_only_needed_columns(spark):
+    import re
+
+    from bookwise.plans import profiles
+    plan = profiles.run_status_value_counts(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ReadSchema: (struct<[^>]*>)", plan) == ["struct<status:string>"]
+    fact_plan = Warehouse(spark, data_dir("sf0.001")).fact()._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", fact_plan)
+    assert schemas and all("comment" not in s and "description" not in s for s in schemas)
