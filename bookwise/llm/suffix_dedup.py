@@ -16,7 +16,8 @@ bucket-pointer refinement, over the suffixes that matter:
 3. What is left are equal strings and the documents they start in; each text
    is cut where a smaller id holds the string.
 
-Repeats inside one batch of documents are settled there, so a passage found in
+Exact copies of a whole text are set aside first: all of their strings start in
+the first of them.  Repeats inside one batch of documents are settled there, so a passage found in
 a third of all documents sends one row a batch, not one a document.
 """
 
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwise.llm.blocks import group_starts, mix, shuffle_partitions, sized_slices, text_bytes
+from bookwise.sources.storage import materialize
 
 Q = 20  # bytes in an initial bucket; two 16-byte identifiers must fit in any window
 NEVER = np.uint32(0xFFFFFFFF)
@@ -258,14 +261,16 @@ def _refine(span: int):
     return refine
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
         for text, digest, found in zip(batch.column("text"), batch.column("digest").to_pylist(), batch.column("found").to_pylist()):
             text = (text.as_py() or "").encode()
             mine = [f["ranges"] for f in found or () if f["digest"] == digest]
             kept, removed, spans, at = [], 0, 0, 0
-            if mine:
+            if None in mine and len(text) >= span:  # a copy of a whole earlier text
+                removed, spans, at = len(text), 1, len(text)
+            elif mine := [m for m in mine if m]:
                 all_ = np.frombuffer(b"".join(mine), dtype=np.int64).reshape(-1, 2)
                 for start, end in _joined(all_[:, 0], all_[:, 1]).tolist():
                     kept.append(text[at:start])
@@ -279,6 +284,14 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``digest`` of the texts that a smaller id has too."""
+    each = texts.select("doc_id", "digest", F.crc32("text").alias("check"))
+    several = materialize(each.groupBy("digest", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                          .where("first < last").drop("last"))
+    return materialize(each.join(several, ["digest", "check"]).where(F.col("doc_id") > F.col("first")).select("doc_id", "digest"))
+
+
 def remove_repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     """Cut from each text what an earlier document already says in ``span`` or more equal bytes.
 
@@ -295,11 +308,15 @@ def remove_repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     buckets = 4 * shuffle_partitions(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
-    shared = (texts.select("doc_id", "text").mapInArrow(_initial_buckets(buckets, span), BUCKETS).groupBy("bucket")
+    copies = _whole_copies(texts)
+    firsts = (texts.join(copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copied")), "doc_id", "left")
+              .where(~F.coalesce(F.array_contains("copied", F.col("digest")), F.lit(False))))
+    shared = (firsts.select("doc_id", "text").mapInArrow(_initial_buckets(buckets, span), BUCKETS).groupBy("bucket")
               .applyInArrow(_shared_buckets, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("shared")))
     parts = "bucket int, ids binary, digests binary, counts binary, pos binary, before binary, after binary, around binary"
-    found = (texts.join(shared, "doc_id").select("doc_id", "text", "digest", "shared").mapInArrow(_surroundings(buckets, span), parts)
-             .groupBy("bucket").applyInArrow(_refine(span), RANGES).groupBy("doc_id")
+    ranges = (texts.join(shared, "doc_id").select("doc_id", "text", "digest", "shared").mapInArrow(_surroundings(buckets, span), parts)
+              .groupBy("bucket").applyInArrow(_refine(span), RANGES))
+    found = (ranges.union(copies.withColumn("ranges", F.lit(None).cast("binary"))).groupBy("doc_id")
              .agg(F.collect_list(F.struct("digest", "ranges")).alias("found")))
     return (texts.join(found, "doc_id", "left").select("doc_id", "text", "digest", "found")
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
+            .mapInArrow(partial(_cut, span=span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
