@@ -15,8 +15,10 @@ piece looks up its own place.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,41 +26,65 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from bookwise.sources.storage import materialize
 
-KNOWN_WORDS = 200_000  # words whose ids a task remembers at a time
+KNOWN_WORDS = 600_000  # words whose ids a Python worker remembers at a time
+SIGNS = ".,;:!?#$%&*|"  # may stand behind a word and never join it
 
 
-class WordTokens:
-    """Token ids of texts for a tokenizer that never joins across white space.
+class WordTokens(dict):
+    """Token ids of texts for a tokenizer that splits at white space and ignores case.
 
-    The ids of each blank-separated word are remembered as little-endian
-    32-bit numbers, so a text is tokenized by looking up its words.
+    Remembers the ids of each blank-separated word as little-endian 32-bit
+    numbers, so a text is tokenized by looking up its words.  A new word of
+    Latin letters is looked up in lower case and without the signs behind it,
+    which are tokens of their own; a new stem goes straight to the tokenizer's
+    model.  All other words take the whole way through the tokenizer.
     """
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.stems: dict[str, bytes] = {}
+        latin = [chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c).islower() and chr(c) not in "ªº"]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin}  # as the model spells them
 
     def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = list({w for w in words if w not in known})
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            return b"".join([known[w] for w in words])
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        if len(self.stems) > KNOWN_WORDS:
+            self.stems.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(SIGNS)
+        if stem.isalpha() and max(stem) < "\u0100" and "ª" not in stem and "º" not in stem:
+            low = stem.lower()
+            ids = self.stems.get(low)
+            if ids is None:
+                ids = self.stems[low] = array("I", [t.id for t in self.model.tokenize(low.translate(self.letters))]).tobytes()
+            if len(stem) < len(word):
+                ids += self[word[len(stem):]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """One for each Python worker, so that tasks share what it remembers."""
+    return WordTokens(tokenizer)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens, numbered by length within its partition."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, seen = WordTokens(tokenizer), TaskContext.get().partitionId(), Counter()
+        tokens, part, seen = word_tokens(tokenizer), TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
