@@ -56,7 +56,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     text does).  Null and empty texts have no licence; rows that repeat a
     ``doc_id`` are counted together.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
+    known = F.broadcast(known_licenses(docs.sparkSession)) if known is None else known  # a list of fixed size
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     digests = F.transform("lines", lambda line: F.struct(F.sha2(line, 256).alias("digest"), F.lit(False).alias("whole_text")))
     text = F.array(F.struct(F.sha2(whole(F.col("lines")), 256).alias("digest"), F.lit(True).alias("whole_text")))
