@@ -195,7 +195,7 @@ def run_cancellation_rate_summary(spark: SparkSession, source_dir: str) -> DataF
 
 def run_cancellation_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 48-bucket sample, read from headerless delimited extracts."""
-    folder = storage.warehouse_root(spark, source_dir) + "/extracts"
+    folder = storage.new_version(spark, storage.warehouse_root(spark, source_dir) + "/extracts")
     ex = export_extracts(Sources(spark, source_dir), folder)
     return cancellation_buckets(bucket_rows(ex["reservations"], ex["services"]))
 

@@ -169,6 +169,7 @@ def horizon_metrics(pred: DataFrame, keys=None) -> DataFrame:
                 .groupBy(*k, "horizon_days")
                 .agg(F.count(F.lit(1)).alias("points"), F.avg(F.abs(e)).alias("mae"),
                      F.sqrt(F.avg(e * e)).alias("rmse"),
+                     F.count_if(F.isnan("yhat") | F.col("yhat").isNull()).alias("failed"),
                      F.avg(F.when(F.col("y") > 0, F.abs(e) / F.col("y"))).alias("mape")))
 
 
@@ -198,10 +199,10 @@ def tune(features: DataFrame, cutoffs: list) -> DataFrame:
         inp = _model_input(inp, REGRESSORS, keys)
         out = fc.forecast_groups(inp, keys, REGRESSORS, setting_cols=True).where(F.col("_role") == "predict")
         per_h = horizon_metrics(out, ["position"]).groupBy("position").agg(
+            F.sum("failed").alias("_bad"),
             F.avg("mape").alias("_mape"), F.avg("rmse").alias("_rmse"),
             F.count_if(F.col("mape").isNull()).alias("_nomape"), F.count(F.lit(1)).alias("_h"))
-        failed = out.groupBy("position").agg(F.count_if(F.isnan("yhat") | F.col("yhat").isNull()).alias("_bad"))
-        scored = cand.join(per_h, "position", "left").join(failed, "position", "left")
+        scored = cand.join(per_h, "position", "left")
         score = (F.when(F.col("_h").isNull() | (F.col("_bad") > 0) | F.isnan(F.coalesce("_rmse", F.lit(0.0))),
                         F.lit(FAILED_SCORE))
                   .when(F.col("_nomape") == 0, F.col("_mape")).otherwise(F.col("_rmse")))
@@ -227,7 +228,9 @@ def forecast_categories(feats: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One multiplicative model per category (parallel groups), history plus future rows."""
     inp = _model_input(future_input(feats, CATEGORY_REGRESSORS, horizon, keys=["category_id"]),
                        CATEGORY_REGRESSORS, ["category_id"])
-    return fc.forecast_groups(inp, ["category_id"], CATEGORY_REGRESSORS, fc.NOTEBOOK)
+    # A stated number of partitions is kept, so that small series are still fitted side by side.
+    tasks = int(feats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fc.forecast_groups(inp.repartition(tasks, "category_id"), ["category_id"], CATEGORY_REGRESSORS, fc.NOTEBOOK)
 
 
 def category_future(fits: DataFrame) -> DataFrame:
@@ -285,8 +288,10 @@ def run_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_forecast_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backtest, refit and forecast 30 days; four KPI rows."""
-    return forecast_kpis(_Inputs(spark, source_dir).compact())
+    """Backtest, refit and forecast 30 days; four KPI rows, which replace the published table."""
+    kpis = forecast_kpis(_Inputs(spark, source_dir).compact())
+    path = storage.write_table(kpis, storage.warehouse_root(spark, source_dir) + "/published/forecast_kpis")
+    return spark.read.parquet(path)
 
 
 def run_forecast_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,10 +325,12 @@ def run_tune_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """30-day forecasts from one model per eligible category."""
+    """30-day forecasts from one model per eligible category; its in-sample errors go to a metrics table."""
     inp = _Inputs(spark, source_dir)
     feats = category_features(inp.by_category_id(), demand_analysis.eligible_categories(inp.by_category_id()))
-    return category_future(forecast_categories(feats))
+    fits = storage.materialize(forecast_categories(feats), source_dir)
+    storage.write_table(category_metrics(fits), storage.warehouse_root(spark, source_dir) + "/category_model_metrics")
+    return category_future(fits)
 
 
 def dashboard_document(features_full: DataFrame, history: DataFrame, bt: DataFrame) -> DataFrame:
@@ -362,7 +369,7 @@ def run_forecast_dashboard_document(spark: SparkSession, source_dir: str) -> Dat
     bt = backtest(feats) if feats.count() > 60 else spark.createDataFrame(
         [], "ds DATE, y DOUBLE, yhat DOUBLE, abs_error DOUBLE")
     doc = storage.materialize(dashboard_document(full, hist, bt), source_dir)
-    doc.coalesce(1).write.mode("overwrite").json(storage.warehouse_root(spark, source_dir) + "/dashboard_document")
+    doc.coalesce(1).write.json(storage.new_version(spark, storage.warehouse_root(spark, source_dir) + "/dashboard_document"))
     return doc
 
 
@@ -390,9 +397,8 @@ def run_publish_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     root = storage.warehouse_root(spark, source_dir) + "/published"
     out = []
     for name, df in tables.items():
-        storage.write_table(df, f"{root}/{name}", mode="overwrite")
-        written = spark.read.parquet(f"{root}/{name}")
-        delimited.write_delimited(written, f"{root}/{name}_csv", sep=",", header=True)
+        written = spark.read.parquet(storage.write_table(df, f"{root}/{name}"))
+        delimited.write_delimited(written, storage.new_version(spark, f"{root}/{name}_csv"), sep=",", header=True)
         out.append((name, written.count()))
     return spark.createDataFrame(out, "table_name STRING, rows BIGINT")
 

@@ -59,7 +59,7 @@ def event_inputs(event_plans: DataFrame) -> DataFrame:
     """Last row per event: parsed budget, type code and event month."""
     last = latest_per_key(event_plans.select("id_event", "budget", "type", "event_date", "load_seq"), "id_event")
     codes = profiles.encode_types(event_plans.select("type"))
-    return (last.withColumn("type", F.coalesce(F.col("type"), F.lit("nan"))).join(F.broadcast(codes), "type", "left")
+    return (last.withColumn("type", F.coalesce(F.col("type"), F.lit("nan"))).join(codes, "type", "left")
             .select("id_event", parse_int("budget", dtype="bigint").cast("double").alias("budget"),
                     F.col("code").cast("double").alias("type_code"),
                     F.month(parse_java_date("event_date")).cast("double").alias("month")))
@@ -154,7 +154,7 @@ def predict_prices(model, rows: DataFrame) -> DataFrame:
     known = model.stages[1].labels
     seen = rows.sparkSession.createDataFrame([(t,) for t in known], "_known string")
     # The title vocabulary is the model's label list, bounded by the categories it learned.
-    rows = rows.join(F.broadcast(seen), rows["_title"] == seen["_known"], "left") \
+    rows = rows.join(seen, rows["_title"] == seen["_known"], "left") \
         .withColumn("_title", F.when(F.col("_known").isNull(), F.lit(UNSEEN)).otherwise(F.col("_title"))) \
         .drop("_known")
     return model.transform(rows).withColumn("prediction", F.expm1("_log_pred"))
@@ -177,7 +177,7 @@ def fit_title_classifier(rows: DataFrame, max_iter: int = 100, reg: float = 1e-4
     stages = [StringIndexer(inputCol="title", outputCol="label"),
               RegexTokenizer(inputCol="description", outputCol="_words", pattern="[^\\p{L}]+", gaps=True,
                              toLowercase=True),
-              CountVectorizer(inputCol="_words", outputCol="_tf"),
+              CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=2**31 - 1),
               IDF(inputCol="_tf", outputCol="features"),
               LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg)]
     return Pipeline(stages=stages).fit(rows)
@@ -216,7 +216,7 @@ def run_standardize_competitor_features(spark: SparkSession, source_dir: str) ->
 def run_impute_competitor_price_knn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Competitor starting prices filled from the five nearest competitors; written as text."""
     out = knn_competitor_prices(Sources(spark, source_dir).competitors)
-    path = _out(spark, source_dir, "competitor_prices_csv")
+    path = storage.new_version(spark, _out(spark, source_dir, "competitor_prices_csv"))
     delimited.write_delimited(out, path, sep=",", header=True)
     return delimited.read_delimited(spark, path, "bk_competitor STRING, starting_price DOUBLE, imputed BOOLEAN",
                                     sep=",", header=True)
@@ -226,8 +226,7 @@ def run_impute_event_budget_forest(spark: SparkSession, source_dir: str) -> Data
     """Event budgets filled by iterative random forests; written as a table."""
     out = forest_event_budgets(Sources(spark, source_dir).event_plans, source_dir)
     path = _out(spark, source_dir, "event_budgets")
-    storage.write_table(out, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(storage.write_table(out, path))
 
 
 def run_impute_service_price_forest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,8 +270,7 @@ def apply_imputation_plan(spark: SparkSession, source_dir: str) -> DataFrame:
             ("competitors", "starting_price"): lambda: knn_competitor_prices(src.competitors)}.items():
         out = make()
         path = f"{root}/{table}_{column}"
-        storage.write_table(out, path)
-        written = spark.read.parquet(path)
+        written = spark.read.parquet(storage.write_table(out, path))
         filled[(table, column)] = written.where(F.col("imputed") & F.col(column).isNotNull()).count()
     report += [("services", "price", "forest", filled[("services", "price")]),
                ("services", "title", "text", filled[("services", "title")]),
@@ -299,7 +297,7 @@ def repair_service_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.persisted(spark, source_dir)
     dim = wh.dim_service()
     root = storage.warehouse_root(spark, source_dir)
-    export = f"{root}/service_export"
+    export = storage.new_version(spark, f"{root}/service_export")
     with delimited.legacy_charsets(spark):
         delimited.write_delimited(dim, export, sep="|", header=True, encoding="ISO-8859-15", quote=False)
         back = delimited.read_delimited(spark, export, "service_key BIGINT, service_bkey BIGINT, title STRING, "
@@ -312,8 +310,8 @@ def repair_service_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     pred = predict_titles(model, todo).select("service_bkey", F.col("_pred_title").alias("_new_title"))
     repaired = dim.join(pred, "service_bkey", "left").select(
         "service_key", "service_bkey", F.coalesce("title", "_new_title").alias("title"), "description")
-    table = f"{root}/dim_service"
-    path = storage.write_snapshot(repaired.select(*dims.SERVICE.columns), table)
+    # A table of its own: in dim_service a title stays as it was first loaded.
+    path = storage.write_snapshot(repaired.select(*dims.SERVICE.columns), f"{root}/repaired/dim_service")
     return spark.read.parquet(path)
 
 

@@ -106,5 +106,4 @@ def run_check_warehouse_constraints(spark: SparkSession, source_dir: str) -> Dat
             "dim_complaint": wh.dim_complaint(), "dim_competitor": wh.dim_competitor()}
     result = check_constraints(dims, wh.fact())
     path = storage.warehouse_root(spark, source_dir) + "/constraint_violations"
-    storage.write_table(result, path, mode="overwrite")
-    return spark.read.parquet(path)
+    return spark.read.parquet(storage.write_table(result, path))

@@ -1,8 +1,5 @@
 """Review, location and season dimensions, review imputers, and the first
 fact layout that looks up the season of each event.
-
-These loaders take their sheets as DataFrames (the review, location and
-season workbooks are separate deliveries from the booking sheets).
 """
 
 from __future__ import annotations
@@ -15,8 +12,9 @@ from bookwise.operators import impute
 from bookwise.operators import regression as rg
 from bookwise.operators.relational import latest_per_key
 from bookwise.plans import dimensions as dims
+from bookwise.plans.warehouse import Warehouse
 from bookwise.sources import storage
-from bookwise.sources.tables import Sources
+from bookwise.sources.tables import Sources, read_table
 
 
 def load_dimension(spark: SparkSession, rows: DataFrame, spec: dims.DimSpec, target_dir: str | None) -> DataFrame:
@@ -101,3 +99,60 @@ def build_fact_seasonal(src: Sources, d: dict[str, DataFrame], season: DataFrame
                     "sk_saison", parse_int("price", blank=0).alias("price"),
                     parse_int("budget", blank=0).alias("budget"),
                     parse_int("final_price", blank=0).alias("final_price"))
+
+
+# --------------------------------------------------------------------------
+# Sheets under the names that the dimensions use, and the jobs over them.
+
+def review_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "reviews").select(
+        F.col("id_review").cast("string").alias("bk_reviews"), "username", "title",
+        F.col("rating").alias("rating_platform"), "description", "load_seq")
+
+
+def location_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "locations").select(
+        F.col("postal_code").alias("Code_Postal"), F.col("place").alias("Local"), F.col("city").alias("Ville"),
+        F.col("address").alias("Adresse_Complete"), F.col("country").alias("Pays"), "load_seq")
+
+
+def season_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "seasons").select(
+        F.col("id_season").alias("idSaison"), "event_date", F.col("season").alias("saison"), "weather_description", "load_seq")
+
+
+def run_load_dim_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review dimension: quotes stripped from titles, blank descriptions defaulted."""
+    rows = dims.review_rows(review_sheet(spark, source_dir))
+    return load_dimension(spark, rows, dims.REVIEWS, storage.warehouse_root(spark, source_dir))
+
+
+def run_load_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension, one row per postal code."""
+    rows = dims.location_rows(location_sheet(spark, source_dir))
+    return load_dimension(spark, rows, dims.LOCATION, storage.warehouse_root(spark, source_dir))
+
+
+def run_load_dim_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season dimension with parsed dates."""
+    rows = dims.season_rows(season_sheet(spark, source_dir))
+    return load_dimension(spark, rows, dims.SEASON, storage.warehouse_root(spark, source_dir))
+
+
+def run_impute_review_title_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing review titles filled with the most frequent one."""
+    return review_title_mode(review_sheet(spark, source_dir))
+
+
+def run_impute_review_chained(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing text lengths and ratings of reviews filled by chained regressions."""
+    cols = ["title_length", "description_length", "rating"]
+    out = chained_imputation(review_numbers(review_sheet(spark, source_dir)), "bk_reviews", cols, source_dir=source_dir)
+    return out.select("bk_reviews", *cols, F.greatest(*[F.col(f"_m_{c}") for c in cols]).alias("imputed"))
+
+
+def run_load_fact_seasonal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first fact layout, with the season of each event's day."""
+    wh = Warehouse(spark, source_dir)
+    season = dims.merge_dimension(dims.season_rows(season_sheet(spark, source_dir)), None, dims.SEASON)
+    return build_fact_seasonal(wh.src, wh.dimensions(), season)

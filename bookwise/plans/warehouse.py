@@ -217,8 +217,9 @@ class Warehouse:
             fact = build_fact(self.src, self.dimensions())
             if self.target_dir is not None:
                 path = f"{self.target_dir.rstrip('/')}/fact_reservations"
-                storage.write_table(fact, path, mode=mode)
-                fact = self.spark.read.parquet(path).select(*FACT_COLUMNS)
+                written = storage.write_table(fact, path, mode=mode)
+                fact = self.spark.read.parquet(written) if mode == "overwrite" else storage.read_current(self.spark, path)
+                fact = fact.select(*FACT_COLUMNS)
             self._built["fact"] = fact
         return self._built["fact"]
 
@@ -298,8 +299,7 @@ def run_load_fact_keys_v2(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "service": wh.dim_service()})
     path = f"{wh.target_dir}/fact_keys_v2"
     # Append load: a run adds its rows; the returned frame is this run's rows.
-    storage.write_table(rows, path, mode="append")
-    return rows
+    return spark.read.parquet(storage.write_table(rows, path, mode="append"))
 
 
 def run_load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

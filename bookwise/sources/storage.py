@@ -1,10 +1,10 @@
-"""Where jobs write, and versioned table snapshots for safe upserts.
+"""Where jobs write, and versioned tables that never change under a reader.
 
-Spark cannot overwrite a Parquet folder it is reading from, so an upsert
-writes a complete new version ``<table>/v=<n>`` next to the old ones and the
-newest version holding a ``_SUCCESS`` marker becomes current.  A crash while
-writing leaves no marker, so the previous version stays current and a rerun
-simply writes again: switching is atomic from a reader's point of view.
+Every write gets a folder of its own, ``<table>/v=<n>-<random>``, and counts
+once Spark has put its ``_SUCCESS`` marker there.  A table is its newest
+complete version and what was appended after it.  So two jobs can load the
+same table at the same time, a crash leaves the previous version current, and
+a result that was returned earlier still reads the files it was returned with.
 
 The output root comes from the session: ``spark.bookwise.warehouse.dir`` when
 set, else a folder under ``spark.sql.warehouse.dir``; both name shared storage
@@ -14,10 +14,12 @@ on a cluster.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.bookwise.warehouse.dir"
+APPENDED = "-add"  # ends the name of a version that adds to the ones before it
 
 
 def _slug(path: str) -> str:
@@ -49,52 +51,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete versions of a snapshot table, oldest first."""
+def _complete(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the complete versions of a table, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+    found = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+    return sorted(p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
-def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
+def _number(name: str) -> int:
+    return int(name[2:].split("-")[0])
+
+
+def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the complete versions of a table, oldest first."""
+    return [_number(name) for name in _complete(spark, table_dir)]
+
+
+def new_version(spark: SparkSession, table_dir: str, mark: str = "") -> str:
+    """A path for the next version of a table that no other writer uses."""
     versions = list_versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/v={versions[-1]:06d}" if versions else None
+    return f"{table_dir.rstrip('/')}/v={(versions[-1] if versions else 0) + 1:06d}-{uuid.uuid4().hex[:12]}{mark}"
+
+
+def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete version."""
+    names = _complete(spark, table_dir)
+    return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = current_snapshot(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    """The newest whole version of a table with all that was appended since."""
+    names = _complete(spark, table_dir)
+    whole = [k for k, name in enumerate(names) if not name.endswith(APPENDED)]
+    names = names[whole[-1] if whole else 0:]
+    return spark.read.parquet(*[f"{table_dir.rstrip('/')}/{name}" for name in names]) if names else None
 
 
 def write_snapshot(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of ``table_dir`` and return its path."""
-    spark = df.sparkSession
-    versions = list_versions(spark, table_dir)
-    fs, hpath, jvm = _fs(spark, table_dir)
-    # Skip over any incomplete folder a crashed writer left behind.
-    nxt = (versions[-1] + 1) if versions else 1
-    while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/v={nxt:06d}")):
-        nxt += 1
-    path = f"{table_dir.rstrip('/')}/v={nxt:06d}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    return write_table(df, table_dir)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write a plain (non-versioned) table: ``overwrite`` replaces, ``append`` adds."""
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def write_table(df: DataFrame, table_dir: str, mode: str = "overwrite") -> str:
+    """Replace (``overwrite``) a table or add rows to it (``append``); returns the path of the rows written.
+
+    ``read_current`` gives the whole table.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
+    path = new_version(df.sparkSession, table_dir, APPENDED if mode == "append" else "")
+    df.write.parquet(path)
     return path
 
 

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("reservations", "evaluations", "event_plans", "beneficiaries", "complaints", "services",
-          "providers", "competitors", "categories", "subcategories", "marketing_months", "site_visits")
+          "providers", "competitors", "categories", "subcategories", "marketing_months", "site_visits",
+          "reviews", "locations", "seasons")
 
 
 def data_dir(sf: str) -> str:
