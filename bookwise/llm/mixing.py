@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from bookwise.sources.storage import materialize
 
-SMALL = 100_000  # combinations that may be broadcast; more are joined by a shuffle
+SMALL = 100_000  # combinations that may be broadcast or kept in one partition; more are shuffled
+SWEEPS = 5  # over all margins between two looks at how far a short table has come
 MISSING = "\0"  # stands for null, which is a value of its own
 
 
@@ -47,15 +48,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, rounds: i
     after ``rounds``: targets that the tokens cannot meet are met as far as
     they go.
     """
-    total = (cells.agg(F.sum("tokens")).first()[0] or 0.0) * keep
+    total, few = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0)) * keep, F.count("*") <= SMALL).first()
     for margin, shares in targets.items():
         cells = cells.join(shares.withColumnRenamed("share", f"_{margin}"), margin, "left")
-    cells = materialize(cells.fillna(0.0, [f"_{m}" for m in targets]).withColumn("weight", F.col("tokens") * keep))
-    for _ in range(rounds):
-        now = cells.withColumn("_before", F.col("weight"))
-        for margin in targets:
-            has = F.sum("weight").over(Window.partitionBy(margin))
-            now = now.withColumn("weight", F.least("tokens", F.col("weight") * F.coalesce(F.col(f"_{margin}") * total / F.nullif(has, F.lit(0.0)), F.lit(0.0))))
+    cells = cells.fillna(0.0, [f"_{m}" for m in targets]).withColumn("weight", F.col("tokens") * keep)
+    cells = materialize(cells)
+    at_once = SWEEPS if few else 1
+    for _ in range(0, rounds, at_once):
+        now = cells.coalesce(1) if few else cells  # a short table needs no shuffle in one partition
+        for _ in range(at_once):
+            now = now.withColumn("_before", F.col("weight"))
+            for margin in targets:
+                has = F.nullif(F.sum("weight").over(Window.partitionBy(margin)), F.lit(0.0))
+                wanted = F.col("weight") * F.coalesce(F.col(f"_{margin}") * total / has, F.lit(0.0))
+                now = now.withColumn("weight", F.least("tokens", wanted))
         cells = materialize(now)
         moved = cells.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.greatest("_before", F.lit(1e-9)))).first()[0]
         cells = cells.drop("_before")

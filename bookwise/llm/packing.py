@@ -105,7 +105,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
 
 
 def fullest(counts: dict[int, int], room: int) -> Counter:
-    """The lengths, longest first in doubt, that fill ``room`` best, each at most as often as it is there."""
+    """The lengths that fill ``room`` best, each at most as often as it is there."""
     reach, steps, mask = 1, [], (2 << room) - 1
     for length in sorted((n for n in counts if n <= room), reverse=True):
         left, copies = min(counts[length], room // length), 1
