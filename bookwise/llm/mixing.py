@@ -32,6 +32,14 @@ def layout(text: Column) -> Column:
             .when(F.length(text) < 500, "note").otherwise("article"))
 
 
+def settled(cells: DataFrame) -> DataFrame:
+    """The table, written; a short one in one partition, where grouping and joining it need no shuffle."""
+    cells = materialize(cells)
+    if cells.count() > SMALL:
+        return cells
+    return materialize(cells.coalesce(1))
+
+
 def tempered_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Target shares in proportion to the present ones to a power: below 1, small groups gain."""
     each = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), power).alias("size"))
@@ -84,7 +92,7 @@ def mix_to_shares(docs: DataFrame, margins: dict[str, Column], tokens: Column, p
     cuts = {m: F.coalesce(c.cast("string"), F.lit(MISSING)).alias(f"_{m}") for m, c in margins.items()}
     marked = docs.select(F.struct(*docs.columns).alias("row"), *cuts.values(), tokens.alias("_tokens"))
     cells = marked.groupBy(*[F.col(f"_{m}").alias(m) for m in margins]).agg(F.sum("_tokens").alias("tokens"))
-    cells = materialize(cells)
+    cells = settled(cells)
     shares = {m: (targets or {}).get(m) or tempered_shares(cells, m, power) for m in margins}
     rates = materialize(rake(cells, shares, keep).select(
         *[F.col(m).alias(f"_{m}") for m in margins], (F.col("weight") / F.col("tokens")).alias("probability")))
