@@ -2,10 +2,12 @@
 
 A filter is a direction on the unit sphere; a vector passes it if their inner
 product exceeds a threshold, that is, if it lies in the cap around it.  Close
-vectors share caps, distant ones hardly ever do.  Directions are a random
-product code: after a random rotation, a direction is one random codeword for
+vectors share caps, distant ones hardly ever do.  Directions are random
+product codes: after a random rotation, a direction is one random codeword for
 each block of coordinates, so its inner product is a sum over blocks and all
-directions a vector exceeds are listed without trying every one.
+directions a vector exceeds are listed without trying every one.  Directions of
+one code resemble each other, so a pair that misses one misses many; several
+codes with rotations of their own make that rare.
 
 Vectors meet in the filters they share and are verified there by their exact
 cosine.  A pair that shares several filters counts in the first of them only.
@@ -13,9 +15,7 @@ cosine.  A pair that shares several filters counts in the first of them only.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from bookwise.sources.storage import materialize
 TILE = 2_000  # vectors compared with each other at a time
 SHARED = 24  # filters that a pair at the threshold shares on average
 CROWD = 8  # unrelated vectors in a filter
+CODES = 16  # independent product codes
+ANGLES = np.linspace(0, np.pi, 20_001)
 
 
 def usable(vector: Column) -> Column:
@@ -45,31 +47,50 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _within_angle(dim: int) -> np.ndarray:
+    """The share of a sphere within each of ANGLES of a point on it."""
+    ring = np.sin(ANGLES) ** max(dim - 2, 0)
+    return np.cumsum(ring) / ring.sum()
+
+
 class CapFilters:
     """The filters for ``count`` vectors of ``dim`` components and a least cosine.
 
-    The threshold leaves about CROWD unrelated vectors in a filter, and there
-    are enough directions that a pair at the least cosine shares SHARED.
+    The threshold leaves about CROWD unrelated vectors in a filter, or more in
+    few dimensions, where a cap is at least as wide as linked vectors are apart.
+    There are enough directions that a pair at the least cosine shares SHARED.
     """
 
     def __init__(self, count: int, dim: int, cosine: float, seed: int = 7):
-        normal = NormalDist()
-        z = max(0.5, -normal.inv_cdf(min(0.3, CROWD / max(count, 1))))
-        self.least = z / math.sqrt(dim)
-        grid = np.arange(z, z + 8, 0.01)
-        rest = math.sqrt(max(1e-9, 1 - cosine * cosine))
-        both = sum(normal.pdf(x) * (1 - normal.cdf((z - cosine * x) / rest)) for x in grid) * 0.01
-        self.blocks = 2 if dim > 1 else 1
-        self.words = max(2, math.ceil((SHARED / both) ** (1 / self.blocks)))
+        within = _within_angle(dim)
+        last = max(1, np.searchsorted(within, min(0.3, CROWD / max(count, 1))), np.searchsorted(ANGLES, np.arccos(min(cosine, 1))))
+        self.least = np.cos(ANGLES[last])
+        # A direction at each angle from one vector also passes the other if its remaining part points there enough.
+        angle, ring = ANGLES[1:last + 1], np.diff(within[:last + 1])
+        lacks = (self.least - cosine * np.cos(angle)) / (max(1e-9, 1 - cosine * cosine) ** 0.5 * np.sin(angle))
+        both = ring @ np.interp(np.arccos(np.clip(lacks, -1, 1)), ANGLES, _within_angle(dim - 1))
+        self.blocks = 2 if dim >= 8 else 1  # blocks of few components have too few directions
+        self.words = max(2, int(np.ceil((SHARED / CODES / both) ** (1 / self.blocks))))
         random = np.random.default_rng(seed)
-        self.turn = np.linalg.qr(random.normal(size=(dim, dim)))[0]
-        self.code = [random.normal(size=(self.words, len(part))) for part in np.array_split(np.arange(dim), self.blocks)]
-        self.code = [c / np.linalg.norm(c, axis=1, keepdims=True) * math.sqrt(c.shape[1] / dim) for c in self.code]
+        self.codes = [self._code(random, dim) for _ in range(CODES)]
+
+    def _code(self, random: np.random.Generator, dim: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """A rotation and the codewords of each block."""
+        turn = np.linalg.qr(random.normal(size=(dim, dim)))[0]
+        words = [random.normal(size=(self.words, len(part))) for part in np.array_split(np.arange(dim), self.blocks)]
+        return turn, [w / np.linalg.norm(w, axis=1, keepdims=True) * (w.shape[1] / dim) ** 0.5 for w in words]
 
     def passed(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers, ascending, and the filters that each row passes, ascending within it."""
-        turned = np.array_split(unit @ self.turn, np.cumsum([c.shape[1] for c in self.code])[:-1], axis=1)
-        products = [part @ code.T for part, code in zip(turned, self.code)]
+        rows, filters = zip(*(self._passed(unit, *code) for code in self.codes))
+        filters = np.concatenate([f + k * self.words ** self.blocks for k, f in enumerate(filters)])
+        rows = np.concatenate(rows)
+        order = np.argsort(rows, kind="stable")
+        return rows[order], filters[order]
+
+    def _passed(self, unit: np.ndarray, turn: np.ndarray, code: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        turned = np.array_split(unit @ turn, np.cumsum([c.shape[1] for c in code])[:-1], axis=1)
+        products = [part @ words.T for part, words in zip(turned, code)]
         most = np.cumsum([p.max(axis=1) for p in products[::-1]], axis=0)[::-1]  # that the blocks from here on can add
         row, filters, total = np.arange(len(unit)), np.zeros(len(unit), dtype=np.int64), np.zeros(len(unit))
         for k, product in enumerate(products):

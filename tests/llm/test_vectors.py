@@ -1,8 +1,9 @@
 """Operators on vectors against brute force."""
 
 import numpy as np
+import pytest
 
-from bookwise.llm.embedding_dedup import link_near_vectors
+from bookwise.llm.embedding_dedup import CapFilters, link_near_vectors
 from bookwise.llm.nearest import nearest_vectors
 
 ODD = [(900, None), (901, [0.0] * 16), (902, [float("nan")] + [1.0] * 15), (903, [None] + [1.0] * 15), (904, [1.0] * 3)]
@@ -31,6 +32,18 @@ def test_links_and_groups(spark):
     assert link_near_vectors(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count, dim", [(5, 64), (300, 2), (2_000, 8), (10_000, 64), (3_000_000, 64)])
+def test_pairs_at_the_threshold_share_a_filter_at_every_size(count, dim):
+    random = np.random.default_rng(2)
+    one, other = random.normal(size=(2, 500, dim))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    caps = CapFilters(count, dim, 0.9)
+    passed = [set(zip(*(x.tolist() for x in caps.passed(v)))) for v in (one, 0.9 * one + 0.19 ** 0.5 * other)]
+    assert len({row for row, _ in passed[0] & passed[1]}) >= 0.99 * len(one)
+
+
 def test_nearest_are_exact(spark):
     vectors, cosine = table(spark)
     got = {(r.query_id, r.rank): r.vec_id for r in nearest_vectors(vectors, vectors.where("vec_id % 10 = 0"), k=3).collect()}
