@@ -28,7 +28,7 @@ from bookwise.sources.storage import materialize
 
 TILE = 2_000  # vectors compared with each other at a time
 SHARED = 24  # filters that a pair at the threshold shares on average
-CROWD = 8  # unrelated vectors in a filter
+CROWD = 200  # unrelated vectors in a filter: wide caps need fewer filters for each vector
 CODES = 16  # independent product codes
 ANGLES = np.linspace(0, np.pi, 20_001)
 
@@ -179,7 +179,8 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9, id: str = "vec_id
     found = None
     for dim, count in sorted(sizes.items()):
         listed = rows.where(F.size("vector") == dim).mapInArrow(_decode(count, dim, cosine), schema)
-        each = listed.select("id", "vector", "filters", F.explode("filters").alias("filter"))
+        each = listed.select("id", "vector", "filters", F.posexplode("filters").alias("place", "filter"))
+        each = each.select("id", "vector", F.slice("filters", 1, F.col("place")).alias("filters"), "filter")  # the earlier ones
         keys = ["filter", "tile_a", "tile_b"]
         tiles = pair_tiles(each, ["filter"], TILE, F.xxhash64("id")).repartition(*keys).sortWithinPartitions(*keys)
         part = tiles.mapInArrow(_verify(cosine), "a long, links long, b long")
