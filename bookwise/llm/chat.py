@@ -53,14 +53,15 @@ def best_branches(messages: DataFrame) -> DataFrame:
     jump = materialize(messages.join(ids.withColumnRenamed("up", "parent_id"), ["tree_id", "parent_id"], "left").select(
         "tree_id", F.col("message_id").alias("id"), F.when(F.col("known"), F.col("parent_id")).alias("up"),
         F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("steps")))
-    jumps = []
+    jumps, partitions = [], int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while not jump.where("up is not null").isEmpty():
         jumps.append(jump.where("up is not null").select("tree_id", "id", "up"))
         above = jump.select("tree_id", F.col("id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"),
                             F.col("steps").alias("_steps"))
-        jump = materialize(jump.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps")))
+        further = jump.where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "id", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total"),
+            (F.col("steps") + F.col("_steps")).alias("steps"))
+        jump = materialize(jump.where("up is null").union(further).coalesce(partitions))  # those at the root stay as they are
     parents = jumps[0].select("tree_id", F.col("up").alias("id")).distinct() if jumps else None
     leaves = jump.join(parents, ["tree_id", "id"], "left_anti") if jumps else jump
     path = leaves.groupBy("tree_id").agg(F.max(F.struct("total", "steps", (-F.col("id")).alias("id"))).alias("best")).select(
