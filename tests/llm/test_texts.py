@@ -111,6 +111,20 @@ def test_secrets_are_found_and_masked(docs):
     assert hidden.where(F.col("text").contains("<secret>")).count() == 30
 
 
+def test_values_of_credential_names_are_secrets_whatever_their_form(docs):
+    r = random.Random(8)
+    made_up = lambda n: "".join(r.choices("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n))  # all credentials here are made up for the test
+    want = {f"GITHUB_TOKEN={{}}\n": "ghp_" + made_up(36), "x api_key={} y": "AKIA" + made_up(16), 'password = "{}"': "correct!h0rse", "see https://a.b/?token={}&page=2": made_up(24),
+            "a\nDB_PASSWORD={}\nb": "tr0ub4dor&3.x", "pwd: '{}', test": "test", "Authorization: Bearer {}": f"eyJ{made_up(20)}.eyJ{made_up(30)}.{made_up(20)}"}
+    usual = ["the password: please ask", "token = tokens[i + 1]", "authors: Somebody", "password = os.environ['PASSWORD_OF_DATABASE']", f"commit {made_up(40)}"]
+    plain = [f'{words(r, 5)} token = "{made_up(40)}"' for _ in range(20)] + [f"{words(r, 9)} internationalisation 1234567812345678"] * 20
+    texts = [form.format(secret) for form, secret in want.items()] + usual + plain
+    found = {(f.doc_id, f.secret) for f in scan_secrets(docs(texts)).collect() if f.doc_id < len(want) + len(usual)}
+    assert found == set(enumerate(want.values()))
+    hidden = [f.text for f in mask_secrets(docs(texts)).orderBy("doc_id").collect()]
+    assert hidden[:len(want) + len(usual)] == [form.format("<secret>") for form in want] + usual
+
+
 def test_licences_by_whole_text_and_line(docs):
     mit = "Copyright (c) 2020 Somebody\n" + TEXTS["MIT"].upper().replace(",", " ,")
     texts = [mit, "some text\nReleased under the MIT Licence!\nmore", "Released under the MIT License, mostly", None, ""]
