@@ -17,14 +17,22 @@ from bookwise.llm.license_texts import NAMES, NOTICES, TEXTS
 SAME = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "non infringement": "noninfringement",
         "authorisation": "authorization", "favour": "favor", "merchantibility": "merchantability", "copyright owner": "copyright holder",
         "https": "http", "under the ": "under ", "and or ": "or "}
-COPYRIGHT = r"(?i)^\W*(copyright\b|\(c\)\s|©|all rights reserved)"
+# A statement goes on with a sign, a year, a blank to fill in or a holder's name; a licence's sentence that wraps before "copyright" doesn't.
+_NO_NAME = ("notice|holder|owner|law|licen[sc]e|statement|interest|disclaimer|claim|act|treat(?:y|ie)|protection|material|work|permission|doctrine|"
+            "ownership|patent|including|resulting|software|program|and|or|in|on|of|to|for|is|are|as|with|under|also|that|which|you|if|the|any|all|no")
+COPYRIGHT = (r"^\W*(?:©|(?i:all rights reserved)|(?i:copyright\b|\(c\))[\s:,]*"
+             rf"(?:(?i:\(c\)|©|copyright\b)|\d{{4}}|[\[<{{]|(?i:(?:by|the)\s+)*(?!(?i:(?:{_NO_NAME})s?\b))\p{{Lu}}))")
 
 
-def canonical(line: Column) -> Column:
-    """One line in canonical form; empty for a copyright line or null."""
-    words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def usual_spelling(words: Column) -> Column:
     for spelling, usual in SAME.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
+    return words
+
+
+def canonical(line: Column) -> Column:
+    """One line in canonical form; empty for a copyright line or null."""
+    words = usual_spelling(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
     return F.when(line.rlike(COPYRIGHT), "").otherwise(F.coalesce(words, F.lit("")))
 
 
@@ -33,7 +41,8 @@ def canonical_lines(text: Column) -> Column:
 
 
 def whole(lines: Column) -> Column:
-    return F.array_join(lines, " ")
+    """The lines as one; expressions that a line break parted get their usual spelling too."""
+    return usual_spelling(F.array_join(lines, " "))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -131,6 +132,14 @@ def test_licences_by_whole_text_and_line(docs):
     assert {(r.doc_id, r.license_id, r.whole_text) for r in scan_licenses(docs(texts)).collect()} == {(0, "MIT", True), (1, "MIT", False)}
 
 
+def test_licences_are_found_however_their_lines_are_wrapped(docs):
+    wrapped = [(id, "\n".join(textwrap.wrap(TEXTS[id].replace("copyright holder nor", "copyright owner nor"), width))) for id in ("MIT", "BSD-3-Clause") for width in range(40, 80)]
+    heads = ["Copyright 2020 Somebody", "(c) Somebody", "Copyright: The Somebody Authors", "© Somebody", "Copyright (C) <year> <name>"]
+    texts = [f"{heads[i % 5]}\n{text}" for i, (_, text) in enumerate(wrapped)] + [f"Copyright {TEXTS['MIT']}"]
+    found = {r.doc_id: r.license_id for r in scan_licenses(docs(texts)).where("whole_text").collect()}
+    assert found == {i: id for i, (id, _) in enumerate(wrapped)}
+
+
 def test_raking_meets_the_shares(spark, docs):
     cells = spark.createDataFrame([("a", "x", 60.0), ("a", "y", 20.0), ("b", "x", 30.0), ("b", "y", 40.0)], "s string, l string, tokens double")
     half = lambda c, *v: spark.createDataFrame([(x, 0.5) for x in v], f"{c} string, share double")
