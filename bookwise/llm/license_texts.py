@@ -1,4 +1,10 @@
-"""Public licence texts and the one-line notices that refer to licences."""
+"""Public licence texts and the one-line notices that refer to licences.
+
+The long texts are in ``license_files``, each named by its SPDX identifier.
+"""
+
+import re
+from importlib.resources import files
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
@@ -44,12 +50,16 @@ granted, provided that the above copyright notice and this permission notice app
     "BSD-3-Clause": f"{_BSD_HEAD}\n{_BSD_NAMES}\n{_BSD_WARRANTY}",
 }
 
+FILES = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files("bookwise.llm").joinpath("license_files").iterdir()}
+TEXTS |= FILES
+
 # What an author writes instead of a whole licence: name and version as they appear in notices, by SPDX identifier.
 NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
-    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL version 2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL version 3"],
@@ -65,3 +75,15 @@ NAMES = {
 }
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}",
            "This project is licensed under {}", "This software is licensed under {}"]
+
+
+def copies(license_id: str) -> list[str]:
+    """A licence's text as it is usually handed on: with each title, and without what surrounds the terms."""
+    text = TEXTS[license_id]
+    if license_id not in FILES:
+        short = license_id.split("-")[0]
+        titles = [the + name + end for name in NAMES[license_id] for the in ("", "The ") for end in ("", f" ({short})", f" ({license_id})")]
+        return [text, *(f"{title}\n{text}" for title in titles)]
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    parts = re.split("(?m)^={60,}$", text)  # the terms of Creative Commons stand between lines, after its advice
+    return [text, terms, terms + end, *([parts[2], parts[0] + parts[2]] if len(parts) == 4 else [])]

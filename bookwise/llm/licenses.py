@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwise.llm.license_texts import NAMES, NOTICES, TEXTS
+from bookwise.llm.license_texts import NAMES, NOTICES, TEXTS, copies
 
 # Spellings that mean the same in a licence, after punctuation is gone.
 SAME = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "non infringement": "noninfringement",
@@ -47,7 +47,7 @@ def whole(lines: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``digest`` of every licence text and notice known; a few hundred rows."""
-    rows = list(TEXTS.items())
+    rows = [(id, text) for id in TEXTS for text in copies(id)]
     rows += [(id, notice.format(the + name)) for id, names in NAMES.items() for name in names for notice in NOTICES for the in ("", "the ")]
     rows += [(id, f"SPDX-License-Identifier: {id}") for id in NAMES]
     texts = spark.createDataFrame(rows, "license_id string, text string")

@@ -140,6 +140,14 @@ def test_licences_are_found_however_their_lines_are_wrapped(docs):
     assert found == {i: id for i, (id, _) in enumerate(wrapped)}
 
 
+def test_usual_licence_files_are_found(docs):
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+    texts = {id: f"{title}\n\nCopyright (c) 2020 Somebody\n\n{TEXTS[id]}" for id, title in titles.items()}
+    texts |= {id: TEXTS[id] for id in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0")}
+    found = scan_licenses(docs([*texts.values(), TEXTS["Apache-2.0"].split("APPENDIX")[0]])).where("whole_text").orderBy("doc_id").collect()
+    assert [r.license_id for r in found] == [*texts, "Apache-2.0"]
+
+
 def test_raking_meets_the_shares(spark, docs):
     cells = spark.createDataFrame([("a", "x", 60.0), ("a", "y", 20.0), ("b", "x", 30.0), ("b", "y", 40.0)], "s string, l string, tokens double")
     half = lambda c, *v: spark.createDataFrame([(x, 0.5) for x in v], f"{c} string, share double")
