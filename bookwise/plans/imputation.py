@@ -66,7 +66,7 @@ def event_inputs(event_plans: DataFrame) -> DataFrame:
 
 
 def iterative_forest(df: DataFrame, id_col: str, cols: list[str], source_dir: str | None = None,
-                     trees: int = 100, max_rounds: int = 10, seed: int = 42, depth: int = 8) -> DataFrame:
+                     trees: int = 100, max_rounds: int = 10, seed: int = 42, depth: int | None = None) -> DataFrame:
     """Round-robin random-forest imputation (missForest): start from column
     means, refit one forest per column with missing values on the rows where
     it is observed, predict the rest; stop once the relative change stops

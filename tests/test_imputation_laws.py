@@ -55,3 +55,13 @@ def test_budget_forest_beats_mean(spark):
     kept = imp.join(observed.select("id_event", F.col("budget").alias("b0")), "id_event") \
         .where(~F.col("_m_budget"))
     assert kept.where(F.col("budget") != F.col("b0")).count() == 0
+
+
+def test_forest_keeps_many_event_types_apart(spark):
+    code = F.col("id") % 100
+    budget = F.pmod(F.xxhash64(code), F.lit(1000)).cast("double")  # each type has its own budget, unrelated to its neighbours'
+    rows = spark.range(800).select("id", code.cast("double").alias("type_code"), budget.alias("truth"))
+    rows = rows.withColumn("budget", F.when(F.col("id") >= 100, F.col("truth")))
+    imp = im.iterative_forest(rows.drop("truth"), "id", ["budget", "type_code"], trees=5, max_rounds=1)
+    error = imp.join(rows.select("id", "truth"), "id").where("_m_budget").select(F.avg(F.abs(F.col("budget") - F.col("truth")))).first()[0]
+    assert error < 5
