@@ -1,7 +1,7 @@
 """Each operator applied to the corpus tables of a source folder.
 
 Every function takes ``(spark, source_dir)`` and reads
-``documents``, ``embeddings`` or ``labels`` there, whole.
+``documents``, ``embeddings``, ``labels`` or ``benchmark`` there, whole.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwise.llm.benchmark_overlap import benchmark_overlap
 from bookwise.llm.embedding_dedup import link_near_vectors
 from bookwise.llm.importance import resample
 from bookwise.llm.licenses import scan_licenses
@@ -81,3 +82,13 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents drawn so that small sources, languages and topics gain weight."""
     docs = read_table(spark, source_dir, "documents", ["doc_id", "text", "lang", "source"])
     return mix_documents(docs).select("row.doc_id", "row.source", "row.lang", "probability")
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents with passages of ten words from the benchmark, how many of their words these cover, and of which items."""
+    found = benchmark_overlap(read_table(spark, source_dir, "documents", ["doc_id", "text"]),
+                              read_table(spark, source_dir, "benchmark", ["item_id", "text"]))
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    names = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", covered.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
