@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bookwise.functions import parse_int, parse_java_date, to_number
 from bookwise.operators import impute
-from bookwise.operators import regression as rg
+from bookwise.operators.forest import iterative_forest
 from bookwise.operators.relational import earliest_per_key, latest_per_key
 from bookwise.plans import dimensions as dims
 from bookwise.plans import profiles
@@ -65,49 +65,8 @@ def event_inputs(event_plans: DataFrame) -> DataFrame:
                     F.month(parse_java_date("event_date")).cast("double").alias("month")))
 
 
-def iterative_forest(df: DataFrame, id_col: str, cols: list[str], source_dir: str | None = None,
-                     trees: int = 100, max_rounds: int = 10, seed: int = 42, depth: int | None = None) -> DataFrame:
-    """Round-robin random-forest imputation (missForest): start from column
-    means, refit one forest per column with missing values on the rows where
-    it is observed, predict the rest; stop once the relative change stops
-    shrinking or after ``max_rounds``.  Each round's result is checkpointed.
-    """
-    miss = {c: df.where(F.col(c).isNull()).count() for c in cols}
-    targets = sorted([c for c in cols if miss[c] > 0], key=lambda c: miss[c])
-    means = df.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
-    cur = df.select(id_col, *cols, *[F.col(c).isNull().alias(f"_m_{c}") for c in cols]) \
-        .withColumns({c: F.coalesce(F.col(c), F.lit(means[c] if means[c] is not None else 0.0)) for c in cols})
-    cur = storage.materialize(cur, source_dir)
-    prev_change = float("inf")
-    best = cur
-    for _ in range(max_rounds):
-        nxt = cur
-        for c in targets:
-            others = [o for o in cols if o != c]
-            model = rg.fit_forest(nxt.where(~F.col(f"_m_{c}")), others, c, trees=trees, depth=depth, seed=seed)
-            pred = rg.predict_model(model, nxt, others, out="_pred")
-            nxt = pred.withColumn(c, F.when(F.col(f"_m_{c}"), F.col("_pred")).otherwise(F.col(c))).drop("_pred")
-        nxt = storage.materialize(nxt, source_dir)
-        num = reduce_sum([F.when(F.col(f"n._m_{c}"), (F.col(f"n.{c}") - F.col(f"o.{c}")) ** 2) for c in targets])
-        den = reduce_sum([F.when(F.col(f"n._m_{c}"), F.col(f"n.{c}") ** 2) for c in targets])
-        ch = nxt.alias("n").join(cur.alias("o"), id_col).agg(num.alias("num"), den.alias("den")).first()
-        change = (ch["num"] or 0.0) / ch["den"] if ch["den"] else 0.0
-        if change >= prev_change:
-            break
-        best, cur, prev_change = nxt, nxt, change
-    return best
-
-
-def reduce_sum(exprs):
-    total = None
-    for e in exprs:
-        e = F.coalesce(F.sum(e), F.lit(0.0))
-        total = e if total is None else total + e
-    return total if total is not None else F.lit(0.0)
-
-
 def forest_event_budgets(event_plans: DataFrame, source_dir: str | None = None) -> DataFrame:
-    imp = iterative_forest(event_inputs(event_plans), "id_event", ["budget", "type_code", "month"], source_dir)
+    imp = iterative_forest(event_inputs(event_plans), "id_event", ["budget", "type_code", "month"], source_dir, rounded=("budget",))
     return imp.select("id_event", "budget", F.col("_m_budget").alias("imputed"))
 
 

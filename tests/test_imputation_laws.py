@@ -44,7 +44,7 @@ def test_budget_forest_beats_mean(spark):
     mask = F.pmod(F.xxhash64(F.lit(13), "id_event"), F.lit(5)) == 0
     masked = ev.withColumn("truth", F.col("budget")).withColumn(
         "budget", F.when(mask, F.lit(None)).otherwise(F.col("budget")))
-    imp = im.iterative_forest(masked.drop("truth"), "id_event", ["budget", "type_code", "month"])
+    imp = im.iterative_forest(masked.drop("truth"), "id_event", ["budget", "type_code", "month"], rounded=("budget",))
     j = imp.join(masked.select("id_event", "truth", mask.alias("m")), "id_event") \
         .where(F.col("m") & F.col("truth").isNotNull())
     mean = masked.where(~mask).agg(F.avg("budget")).first()[0]
