@@ -164,7 +164,7 @@ def export_extracts(src: Sources, folder: str) -> dict[str, DataFrame]:
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse.for_reports(spark, source_dir)
     return cancellation_events(wh.fact(), wh.dim_reservation(), wh.dim_event(), wh.dim_category())
 
 

@@ -138,7 +138,7 @@ def daily_for_full_features(by_category_id: DataFrame) -> DataFrame:
 # Jobs over a source folder.
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir)
+    return Warehouse.for_reports(spark, source_dir)
 
 
 def run_daily_demand_by_category_id(spark: SparkSession, source_dir: str) -> DataFrame:

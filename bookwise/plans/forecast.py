@@ -258,7 +258,7 @@ class _Inputs:
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark, self.source_dir = spark, source_dir
-        self.wh = Warehouse(spark, source_dir)
+        self.wh = Warehouse.for_reports(spark, source_dir)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, make):

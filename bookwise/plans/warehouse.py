@@ -23,20 +23,30 @@ made at a time other than midnight still find their day.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwise.functions import date_key, java_trim, parse_int, parse_java_date
 from bookwise.operators.relational import latest_per_key
 from bookwise.plans import dimensions as dims
-from bookwise.sources import storage
-from bookwise.sources.tables import Sources
+from bookwise.sources import schemas, storage
+from bookwise.sources.tables import Sources, table_path
 
 FACT_KEYS = ("reservation_sk", "service_key", "event_sk", "sk_provider", "category_id",
              "sk_evaluation", "sk_beneficiary", "id_complaint", "reservation_date_fk", "date_event_fk")
 FACT_MEASURES = ("budget", "price", "rating", "final_price", "visitors", "reservations",
                  "marketing_spend", "new_beneficiaries")
 FACT_COLUMNS = FACT_KEYS + FACT_MEASURES
+FACT_SHEETS = ("reservations", "evaluations", "services", "providers", "subcategories", "categories", "event_plans",
+               "beneficiaries", "complaints", "site_visits", "marketing_months")
+FACT_BUILD = 1  # raise it when the rules of the fact change, so that stored facts are built anew
+
+
+LOADED_TABLES = ("dim_beneficiary", "dim_provider", "dim_category", "dim_service", "dim_event", "dim_reservation",
+                 "dim_evaluation", "dim_complaint", "dim_competitor", "fact_reservations")
 
 
 def _last(df: DataFrame, key: str, cols: dict[str, object]) -> DataFrame:
@@ -144,11 +154,13 @@ class Warehouse:
     ``target_dir=None`` keeps everything lazy; otherwise each dimension is
     merged into its current snapshot under ``target_dir`` and the fact is
     written to ``<target_dir>/fact_reservations``.  Tables are built once per
-    instance.
+    instance.  With ``reuse_fact`` the fact is stored under a fingerprint of
+    the sheets it is built from and read from there until one of them changes.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                 calendar_start: str = "2022-01-01", calendar_days: int = 1826):
+                 calendar_start: str = "2022-01-01", calendar_days: int = 1826, reuse_fact: bool = False):
+        self.reuse_fact = reuse_fact
         self.spark = spark
         self.src = Sources(spark, source_dir)
         self.target_dir = target_dir
@@ -160,6 +172,23 @@ class Warehouse:
         """A warehouse writing under the session's warehouse folder for this source."""
         return cls(spark, source_dir, storage.warehouse_root(spark, source_dir), **kw)
 
+    @classmethod
+    def for_reports(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
+        """A warehouse that only reads: dimensions stay lazy, and all reports on the same sheets share one stored fact.
+
+        Surrogate keys follow from the sheets alone, so they match the stored fact.
+        """
+        return cls(spark, source_dir, reuse_fact=True)
+
+    def _shared_fact(self) -> DataFrame:
+        sheets = [table_path(self.src.source_dir, name) for name in FACT_SHEETS]
+        state = storage.files_fingerprint(self.spark, sheets)
+        calendar = "-".join(map(str, self.calendar))
+        path = f"{storage.warehouse_root(self.spark, self.src.source_dir)}/shared_facts/{FACT_BUILD}-{calendar}-{state}"
+        if storage.current_snapshot(self.spark, path) is None:
+            storage.write_table(build_fact(self.src, self.dimensions()), path)
+        return storage.read_current(self.spark, path)
+
     def _dim(self, name: str, spec: dims.DimSpec, make) -> DataFrame:
         if name not in self._built:
             self._built[name] = dims.store_dimension(self.spark, make(), spec, self.target_dir)
@@ -213,6 +242,8 @@ class Warehouse:
 
     def fact(self, mode: str = "overwrite") -> DataFrame:
         """The reservation fact; written (``overwrite`` or ``append``) when a target is set."""
+        if "fact" not in self._built and self.reuse_fact and self.target_dir is None:
+            self._built["fact"] = self._shared_fact()
         if "fact" not in self._built:
             fact = build_fact(self.src, self.dimensions())
             if self.target_dir is not None:
@@ -305,3 +336,20 @@ def run_load_fact_keys_v2(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension, 2022-01-01 for 1,826 days, upserted on ``date_id``."""
     return Warehouse.persisted(spark, source_dir).dim_date()
+
+
+def run_create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create a new, empty warehouse, let the loads fill its tables, and count the values of each column."""
+    root = f"{storage.warehouse_root(spark, source_dir)}/created-{uuid.uuid4().hex[:12]}"
+    schemas.create_warehouse(spark, root)
+    wh = Warehouse(spark, source_dir, root)
+    wh.dim_competitor()
+    wh.fact()
+    counts = []
+    for name in LOADED_TABLES:
+        columns = [c.split(" ") for c in schemas.STAR_SCHEMAS[name].split(", ")]
+        found = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(k).alias("position"),
+                                   F.lit(kind).alias("data_type"), F.count("*").alias("rows"), F.count(column).alias("filled"))
+                          for k, (column, kind) in enumerate(columns, start=1)])
+        counts.append(storage.read_current(spark, f"{root}/{name}").agg(found.alias("found")).select(F.inline("found")))
+    return reduce(DataFrame.unionByName, counts)

@@ -54,7 +54,7 @@ def create_warehouse(spark: SparkSession, root: str) -> list[str]:
     tables.update({name: StructType.fromDDL(ddl) for name, ddl in STAR_SCHEMAS.items()})
     for name, schema in tables.items():
         path = f"{root.rstrip('/')}/{name}"
-        if storage.current_snapshot(spark, path) is None:
-            storage.write_snapshot(spark.createDataFrame([], schema), path)
+        if storage.read_current(spark, path) is None:
+            storage.create_table(spark, schema, path)
             created.append(name)
     return created

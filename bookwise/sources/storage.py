@@ -1,11 +1,17 @@
 """Where jobs write, and versioned tables that never change under a reader.
 
-Every write gets a folder of its own, ``<table>/v=<n>-<random>``, and counts
+Every write gets a folder of its own, ``<table>/_v<n>-<random>``, and counts
 once Spark has put its ``_SUCCESS`` marker there.  A table is its newest
 complete version and what was appended after it.  So two jobs can load the
 same table at the same time, a crash leaves the previous version current, and
 a result that was returned earlier still reads the files it was returned with.
 
+``read_current`` reads a table, and ``open_tables`` names all tables of a
+folder for SQL.  Spark skips folders whose names begin with ``_``: a table
+that was created but never loaded opens as a plain, empty Parquet folder, and
+a loaded one never shows several versions at once to a reader that opens its
+folder directly.
+
 The output root comes from the session: ``spark.bookwise.warehouse.dir`` when
 set, else a folder under ``spark.sql.warehouse.dir``; both name shared storage
 on a cluster.
@@ -13,12 +19,15 @@ on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.bookwise.warehouse.dir"
+VERSION = "_v"
 APPENDED = "-add"  # ends the name of a version that adds to the ones before it
 
 
@@ -56,23 +65,28 @@ def _complete(spark: SparkSession, table_dir: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
-    found = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+    found = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith(VERSION)]
     return sorted(p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
-def _number(name: str) -> int:
-    return int(name[2:].split("-")[0])
+def version_number(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1][len(VERSION):].split("-")[0])
+
+
+def numbered_version(table_dir: str, number: int) -> str:
+    """The path of a version whose number the caller chooses, such as a stream's batch."""
+    return f"{table_dir.rstrip('/')}/{VERSION}{number:06d}"
 
 
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the complete versions of a table, oldest first."""
-    return [_number(name) for name in _complete(spark, table_dir)]
+    return [version_number(name) for name in _complete(spark, table_dir)]
 
 
 def new_version(spark: SparkSession, table_dir: str, mark: str = "") -> str:
     """A path for the next version of a table that no other writer uses."""
     versions = list_versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/v={(versions[-1] if versions else 0) + 1:06d}-{uuid.uuid4().hex[:12]}{mark}"
+    return f"{numbered_version(table_dir, (versions[-1] if versions else 0) + 1)}-{uuid.uuid4().hex[:12]}{mark}"
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
@@ -81,9 +95,22 @@ def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
 
 
+def _created_files(spark: SparkSession, table_dir: str) -> list:
+    """Paths of the empty files of a table that was created but not loaded yet."""
+    fs, hpath, _ = _fs(spark, table_dir)
+    return [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("part-")] if fs.exists(hpath) else []
+
+
+def create_table(spark: SparkSession, schema: StructType, table_dir: str) -> None:
+    """Create an empty table with its full schema, which the first load then fills."""
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(table_dir)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest whole version of a table with all that was appended since."""
+    """The newest whole version of a table with all that was appended since; None if there is no such table."""
     names = _complete(spark, table_dir)
+    if not names and _created_files(spark, table_dir):
+        return spark.read.parquet(table_dir)
     whole = [k for k, name in enumerate(names) if not name.endswith(APPENDED)]
     names = names[whole[-1] if whole else 0:]
     return spark.read.parquet(*[f"{table_dir.rstrip('/')}/{name}" for name in names]) if names else None
@@ -103,9 +130,36 @@ def write_table(df: DataFrame, table_dir: str, mode: str = "overwrite") -> str:
         raise ValueError(f"unknown mode {mode!r}")
     path = new_version(df.sparkSession, table_dir, APPENDED if mode == "append" else "")
     df.write.parquet(path)
+    for created in _created_files(df.sparkSession, table_dir):  # from now on the table is its versions
+        fs, hpath, jvm = _fs(df.sparkSession, table_dir)
+        fs.rename(created, jvm.org.apache.hadoop.fs.Path(hpath, "_" + created.getName()))
     return path
 
 
+def open_tables(spark: SparkSession, root: str) -> list[str]:
+    """Name the current version of each table right below ``root`` as a temporary view, for use in SQL."""
+    fs, hpath, _ = _fs(spark, root)
+    opened = []
+    for name in sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()):
+        table = read_current(spark, f"{root.rstrip('/')}/{name}")
+        if table is not None:
+            table.createOrReplaceTempView(name)
+            opened.append(name)
+    return opened
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the name, size and time of all files of ``paths``: another one as soon as a file changes."""
+    seen = []
+    for path in paths:
+        fs, hpath, _ = _fs(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:32]
+
+
 def materialize(df: DataFrame, source_dir: str | None = None) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder.
 

@@ -1,11 +1,15 @@
 """Tables keep every version whole while others write."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
+
 from compare import data_dir
 
 from bookwise.plans import reviews, warehouse
-from bookwise.sources import staging, storage
+from bookwise.sources import schemas, staging, storage
+from bookwise.sources.tables import Sources
 
 
 def test_two_loads_of_one_dimension_at_a_time(spark):
@@ -32,3 +36,38 @@ def test_locations_keep_every_postal_code(spark):
     src = data_dir("sf0.001")
     codes = spark.read.parquet(f"{src}/locations.parquet").select("postal_code").distinct().count()
     assert reviews.run_load_dim_location(spark, src).count() == codes
+
+
+def test_loads_fill_created_tables(spark, tmp_path):
+    root, src = str(tmp_path / "wh"), data_dir("sf0.001")
+    schemas.create_warehouse(spark, root)
+    empty = storage.read_current(spark, f"{root}/dim_category")
+    loaded = warehouse.Warehouse(spark, src, root).dim_category()
+    assert empty.schema == loaded.schema
+    assert {"dim_category", "dim_event"} <= set(storage.open_tables(spark, root))
+    assert spark.sql("SELECT count(*) FROM dim_category").first()[0] == loaded.count() > 0
+    assert spark.table("dim_event").columns == ["event_sk", "bk_event", "title", "event_date", "type"]
+
+
+def test_created_warehouse_counts_every_column(spark):
+    src = data_dir("sf0.001")
+    found = {(r.table_name, r.column_name): r for r in warehouse.run_create_warehouse(spark, src).collect()}
+    services = Sources(spark, src).services
+    assert len(found) == 60
+    assert found["dim_service", "service_bkey"].rows == services.select("id_service").distinct().count()
+    assert found["dim_service", "title"].filled < found["dim_service", "title"].rows
+    fact = found["fact_reservations", "new_beneficiaries"]
+    assert (fact.position, fact.data_type) == (18, "INT") and fact.rows == fact.filled > 0
+
+
+def test_reports_share_the_fact_until_a_sheet_changes(spark, tmp_path):
+    src = str(tmp_path / "sheets")
+    shutil.copytree(data_dir("sf0.001"), src)
+    first = warehouse.Warehouse.for_reports(spark, src).fact()
+    again = warehouse.Warehouse.for_reports(spark, src).fact()
+    assert first.inputFiles() == again.inputFiles()
+    assert sorted(first.collect(), key=str) == sorted(warehouse.Warehouse(spark, src).fact().collect(), key=str)
+    sheet = f"{src}/reservations.parquet"
+    pq.write_table(pq.read_table(sheet).slice(0, 1_000), sheet)
+    changed = warehouse.Warehouse.for_reports(spark, src).fact()
+    assert 0 < changed.count() < first.count()
