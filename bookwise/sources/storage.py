@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def _complete(spark: SparkSession, table_dir: str) -> list[str]:
     """Names of the complete versions of a table, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)

@@ -14,6 +14,7 @@ import io
 import posixpath
 import re
 import zipfile
+from functools import reduce
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwise.operators import ship_by_value
+from bookwise.sources import storage
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -110,10 +112,75 @@ def read_sheet(spark: SparkSession, paths, sheet: str | None, columns: list[str]
     return files.select("content").mapInPandas(decode, schema)
 
 
-def read_workbooks(spark: SparkSession, paths, columns_by_sheet: dict[str, list[str]], header: int = 1
-                   ) -> dict[str, DataFrame]:
-    """Every named sheet as its own text table."""
-    return {name: read_sheet(spark, paths, name, cols, header) for name, cols in columns_by_sheet.items()}
+def decode_workbooks(spark: SparkSession, paths) -> DataFrame:
+    """All sheets of all workbooks under ``paths``, each file decoded once.
+
+    One row per sheet row: ``sheet`` and ``cells``, a map from the header's
+    names to the texts that are not empty.  The header row itself comes with its
+    names as ``header`` and no cells.  Cells below an empty header are left
+    out; of columns with the same name the first counts.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
+
+    def decode(batches):
+        for pdf in batches:
+            for content in pdf["content"]:
+                out, current, names = [], None, []
+                for sheet, _, values in iter_rows(bytes(content), None):
+                    if sheet != current:
+                        current, names = sheet, values
+                        out.append((sheet, [n or "" for n in names], {}))
+                        continue
+                    cells = {}
+                    for name, value in zip(names, values):
+                        if name and value:
+                            cells.setdefault(name, value)
+                    out.append((sheet, None, cells))
+                    if len(out) >= 20_000:
+                        yield pd.DataFrame(out, columns=["sheet", "header", "cells"])
+                        out = []
+                if out:
+                    yield pd.DataFrame(out, columns=["sheet", "header", "cells"])
+
+    ship_by_value(__name__)
+    return files.select("content").mapInPandas(decode, "sheet string, header array<string>, cells map<string, string>")
+
+
+def stage_workbooks(spark: SparkSession, paths, staging_dir: str) -> dict[str, DataFrame]:
+    """Write one text table per sheet name with the rows of all workbooks, columns matched by header name.
+
+    Workbooks may list the columns in any order, and one that lacks a column
+    leaves it null.  Returns the tables by sheet name.
+    """
+    root = staging_dir.rstrip("/")
+    decoded = spark.read.parquet(storage.write_table(decode_workbooks(spark, paths), f"{root}/decoded_workbooks"))
+    named = (decoded.where("header IS NOT NULL").select("sheet", F.posexplode("header").alias("place", "name")).where("name != ''")
+             .groupBy("sheet", "name").agg(F.min("place").alias("place")).orderBy("sheet", "place", "name").collect())
+    columns: dict[str, list[str]] = {}
+    for r in named:  # one for each column of each sheet
+        columns.setdefault(r["sheet"], []).append(r["name"])
+    tables = {}
+    for sheet, names in columns.items():
+        rows = decoded.where((F.col("sheet") == sheet) & F.col("header").isNull())
+        table = rows.select(*[F.col("cells").getItem(n).alias(n) for n in names])
+        tables[sheet] = spark.read.parquet(storage.write_table(table, f"{root}/{sheet}"))
+    return tables
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled values and distinct filled values of each column of text tables."""
+    profiles = []
+    for name, table in tables.items():
+        spark = table.sparkSession
+        cells = table.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in table.columns])).alias("c"))
+        values = cells.groupBy("c.column_name", "c.value").agg(F.count("*").alias("n"))
+        filled = F.coalesce(F.col("value") != "", F.lit(False))
+        counts = values.groupBy("column_name").agg(F.sum("n").alias("rows"), F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"),
+                                                   F.count_if(filled).alias("distinct_values"))
+        all_columns = spark.createDataFrame([(c,) for c in table.columns], "column_name string")
+        profiles.append(all_columns.join(counts, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "filled", "distinct_values")]))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def cell_text(df: DataFrame) -> DataFrame:
