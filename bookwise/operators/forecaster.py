@@ -255,4 +255,6 @@ def forecast_groups(df: DataFrame, keys: list[str], regressors: list[str],
 
     ship_by_value(__name__)
     cols = [F.col(f.name) for f in fields]
-    return df.select(*cols).groupBy(*keys).applyInPandas(run, out_schema)
+    # A stated number of partitions is kept, so that small series are still fitted side by side.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(*cols).repartition(tasks, *keys).groupBy(*keys).applyInPandas(run, out_schema)

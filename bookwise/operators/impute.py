@@ -10,10 +10,13 @@ value.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookwise.sources.storage import materialize
+
 
 def impute_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
     """NULL becomes the constant; blank text is kept."""
@@ -60,6 +63,64 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[str], k: int, sa
     return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_r")
 
 
+def nearest_donors(asked: DataFrame, donors: DataFrame, features: list[str], k: int) -> DataFrame:
+    """The ``k`` nearest rows of ``donors`` (``_d_<feature>``, ``_d_order``, ``_d_target``) for each row of ``asked``.
+
+    Both sides are dealt to a grid over the coordinates that they share, and a
+    row looks into its own cell and those around it.  Whatever it does not see
+    there is more than a cell's width away, so it is done once its k-th nearest
+    is closer than that.  The others look again in cells four times as wide,
+    until one covers everything.  Every distance is the one over the
+    coordinates present in both rows, scaled up to all columns.
+    """
+    n_cols, absent = len(features) + 1, F.lit(None).cast("long")
+    spans = asked.select(*features).union(donors.select(*[f"_d_{f}" for f in features])).agg(
+        *[F.max(f) - F.min(f) for f in features]).first()
+    span = max([float(s) for s in spans if s is not None] + [0.0]) or 1.0
+    size = span * min(1.0, (8 * k / max(1, donors.count())) ** (1 / len(features)))
+    subsets = [s for n in range(1, len(features) + 1) for s in combinations(range(len(features)), n)]
+
+    def cell(prefix: str, subset: tuple[int, ...]) -> list[Column]:
+        return [F.floor(F.col(prefix + f) / size) if i in subset else absent for i, f in enumerate(features)]
+
+    def dealt(df: DataFrame, prefix: str) -> DataFrame:
+        """A row for each set of coordinates that another row may share."""
+        sets = [F.when(reduce(lambda a, b: a & b, [F.col(prefix + features[i]).isNotNull() for i in s]),
+                       F.struct(F.lit(n).alias("shared"), *[c.alias(f"c{i}") for i, c in enumerate(cell(prefix, s))]))
+                for n, s in enumerate(subsets)]
+        return df.withColumn("_s", F.explode(F.filter(F.array(*sets), lambda c: c.isNotNull()))).select("*", "_s.*").drop("_s")
+
+    found, waiting = [], asked.select(*features).distinct()
+    while True:
+        there = dealt(donors, "_d_")
+        here = dealt(waiting, "")
+        for i in range(len(features)):
+            around = F.when(F.col(f"c{i}").isNull(), F.array(absent)).otherwise(F.sequence(F.col(f"c{i}") - 1, F.col(f"c{i}") + 1))
+            here = here.withColumn(f"c{i}", F.explode(around))
+        cells = ["shared", *[f"c{i}" for i in range(len(features))]]
+        key = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in cells])  # an equal key; cells are compared below
+        pairs = here.withColumn("_cell", key).alias("h").join(there.withColumn("_cell", key).alias("t"), "_cell")
+        pairs = pairs.where(reduce(lambda a, b: a & b, [F.col(f"h.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cells]))
+        both = [F.col(f).isNotNull() & F.col(f"_d_{f}").isNotNull() for f in features]
+        p = reduce(lambda a, b: a + b, [c.cast("int") for c in both])
+        squares = reduce(lambda a, b: a + b, [F.when(c, (F.col(f) - F.col(f"_d_{f}")) ** 2).otherwise(0.0) for c, f in zip(both, features)])
+        shares = F.element_at(F.array(*[F.lit(len(s)) for s in subsets]), F.col("h.shared") + 1)
+        pairs = pairs.where(p == shares).select(*features, F.sqrt(F.lit(float(n_cols)) / p * squares).alias("_d"), "_d_order", "_d_target")
+        group = F.xxhash64(*[F.coalesce(F.col(f).cast("string"), F.lit("-")) for f in features])
+        w = Window.partitionBy("_g", *features)
+        ranked = (pairs.withColumn("_g", group).withColumn("_r", F.row_number().over(w.orderBy("_d", "_d_order"))).where(F.col("_r") <= k)
+                  .withColumn("_sure", (F.count("*").over(w) == k) & (F.max("_d").over(w) <= size)).drop("_g"))
+        if size >= span:
+            found.append(ranked)
+            return reduce(DataFrame.unionByName, found).drop("_sure")
+        ranked = materialize(ranked)
+        found.append(ranked.where("_sure"))
+        sure = ranked.where("_sure").select(*[F.col(f).alias(f"_s_{f}") for f in features]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(f).eqNullSafe(F.col(f"_s_{f}")) for f in features])
+        waiting = materialize(waiting.join(sure, same, "left_anti"))
+        size *= 4
+
+
 def knn_impute(df: DataFrame, id_col: str, order_col: str, target: str, features: list[str],
                k: int = 5) -> DataFrame:
     """Fill NULL ``target`` values from the ``k`` nearest donors (rows with a target).
@@ -72,34 +133,18 @@ def knn_impute(df: DataFrame, id_col: str, order_col: str, target: str, features
     otherwise the ``1/d``-weighted mean; with no usable donor, the target's
     mean.  Returns ``id_col``, the filled target and ``imputed``.
 
-    Candidates are searched per distinct feature profile: donors are reduced
-    to the ``k`` earliest per profile (no other donor of that profile can be
-    chosen) and every recipient profile is compared with every donor profile,
-    so the pair count is bounded by the number of distinct profiles, not by
-    the number of rows.
+    Candidates are searched per distinct feature profile, and donors are
+    reduced to the ``k`` earliest per profile, as no other donor of that
+    profile can be chosen (see ``nearest_donors``).
     """
-    n_cols = len(features) + 1
     donors = df.where(F.col(target).isNotNull())
     recips = df.where(F.col(target).isNull())
     fill_mean = donors.agg(F.avg(target)).first()[0]
     dprof = top_k_per_group(donors.select(*features, order_col, target), features, [order_col], k)
     dprof = dprof.select(*[F.col(f).alias(f"_d_{f}") for f in features], F.col(order_col).alias("_d_order"),
                          F.col(target).alias("_d_target"))
-    rprof = recips.select(*features).distinct()
-    # Distinct recipient profiles against the reduced donor profiles.
-    pairs = rprof.join(F.broadcast(dprof), how="inner", on=F.lit(True))
-    present = [F.col(f).isNotNull() & F.col(f"_d_{f}").isNotNull() for f in features]
-    p = reduce(lambda a, b: a + b, [c.cast("int") for c in present])
-    sq = reduce(lambda a, b: a + b, [F.when(c, (F.col(f) - F.col(f"_d_{f}")) ** 2).otherwise(0.0)
-                                     for c, f in zip(present, features)])
-    pairs = pairs.withColumn("_p", p).where(F.col("_p") > 0).withColumn(
-        "_d", F.sqrt(F.lit(float(n_cols)) / F.col("_p") * sq))
-    # Profiles hash-partition the pairs; each recipient profile keeps its k nearest.
-    prof_key = F.xxhash64(*[F.coalesce(F.col(f).cast("string"), F.lit("\u0000")) for f in features])
-    pairs = pairs.withColumn("_pk", prof_key)
-    nearest = pairs.withColumn("_r", F.row_number().over(
-        Window.partitionBy("_pk", *features).orderBy("_d", "_d_order"))).where(F.col("_r") <= k)
-    est = nearest.groupBy("_pk", *features).agg(
+    nearest = nearest_donors(recips, dprof, features, k)
+    est = nearest.groupBy(*features).agg(
         F.count_if(F.col("_d") == 0).alias("_zeros"),
         F.avg(F.when(F.col("_d") == 0, F.col("_d_target"))).alias("_zero_mean"),
         F.try_divide(F.sum(F.try_divide(F.col("_d_target"), F.col("_d"))),

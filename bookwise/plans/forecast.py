@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bookwise.functions import clip_lower, is_weekend
 from bookwise.operators import forecaster as fc
+from bookwise.operators import metrics
 from bookwise.operators import timeseries as ts
 from bookwise.plans import demand, demand_analysis
 from bookwise.plans.warehouse import Warehouse
@@ -228,9 +229,26 @@ def forecast_categories(feats: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One multiplicative model per category (parallel groups), history plus future rows."""
     inp = _model_input(future_input(feats, CATEGORY_REGRESSORS, horizon, keys=["category_id"]),
                        CATEGORY_REGRESSORS, ["category_id"])
-    # A stated number of partitions is kept, so that small series are still fitted side by side.
-    tasks = int(feats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fc.forecast_groups(inp.repartition(tasks, "category_id"), ["category_id"], CATEGORY_REGRESSORS, fc.NOTEBOOK)
+    return fc.forecast_groups(inp, ["category_id"], CATEGORY_REGRESSORS, fc.NOTEBOOK)
+
+
+def holdout_accuracy(predicted: DataFrame, model: str, keys: list[str]) -> DataFrame:
+    """Totals, mean absolute error and volume accuracy of held-out days (``ds``, ``y``, ``yhat``) per group."""
+    return predicted.groupBy(*keys).agg(
+        F.min("ds").alias("holdout_start"), F.max("ds").alias("holdout_end"), F.sum("y").alias("actual_total"),
+        F.sum("yhat").alias("predicted_total"), F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"), metrics.volume_scores()[0],
+        F.count("*").alias("_days")).where("_days > 0").select(
+        F.lit(model).alias("model"), F.col(keys[0]) if keys else F.lit(None).cast("bigint").alias("category_id"), "holdout_start",
+        "holdout_end", "actual_total", "predicted_total", "mae", "volume_accuracy")
+
+
+def category_backtest(feats: DataFrame, days: int = HORIZON) -> DataFrame:
+    """Each category's last ``days`` rows, predicted by a model that is fitted without them."""
+    tagged = _tag_last_rows(feats, days, keys=["category_id"])
+    role = F.when(F.col("_from_end") <= days, "predict").otherwise("train")
+    inp = _model_input(tagged.withColumn("_role", role), CATEGORY_REGRESSORS, ["category_id"])
+    return (fc.forecast_groups(inp, ["category_id"], CATEGORY_REGRESSORS, fc.NOTEBOOK).where("_role = 'predict'")
+            .select("category_id", "ds", "y", clip_lower("yhat", 0.0).alias("yhat")))
 
 
 def category_future(fits: DataFrame) -> DataFrame:
@@ -333,6 +351,14 @@ def run_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_future(fits)
 
 
+def run_forecast_accuracy_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each category's model, and the one for all bookings, predicts the last 30 days without having seen them."""
+    inp = _Inputs(spark, source_dir)
+    feats = category_features(inp.by_category_id(), demand_analysis.eligible_categories(inp.by_category_id()))
+    every = holdout_accuracy(category_backtest(feats), "category", ["category_id"])
+    return every.unionByName(holdout_accuracy(backtest(inp.compact()), "global", [])) if inp.compact().count() > 60 else every
+
+
 def dashboard_document(features_full: DataFrame, history: DataFrame, bt: DataFrame) -> DataFrame:
     """One row: last 90 history points, future points, holdout points and holdout metrics.
 
