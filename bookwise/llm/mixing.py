@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bookwise.sources.storage import materialize
 
 SMALL = 100_000  # combinations that may be broadcast or kept in one partition; more are shuffled
-SWEEPS = 5  # over all margins between two looks at how far a short table has come
+SWEEPS = 5  # over all margins between two looks at how far the weights have come
 MISSING = "\0"  # stands for null, which is a value of its own
 
 
@@ -61,10 +61,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, rounds: i
         cells = cells.join(shares.withColumnRenamed("share", f"_{margin}"), margin, "left")
     cells = cells.fillna(0.0, [f"_{m}" for m in targets]).withColumn("weight", F.col("tokens") * keep)
     cells = materialize(cells)
-    at_once = SWEEPS if few else 1
-    for _ in range(0, rounds, at_once):
+    for _ in range(0, rounds, SWEEPS):
         now = cells.coalesce(1) if few else cells  # a short table needs no shuffle in one partition
-        for _ in range(at_once):
+        for _ in range(SWEEPS):
             now = now.withColumn("_before", F.col("weight"))
             for margin in targets:
                 has = F.nullif(F.sum("weight").over(Window.partitionBy(margin)), F.lit(0.0))

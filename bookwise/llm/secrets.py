@@ -1,6 +1,7 @@
 """Find credentials in texts: a random forest picks them from candidates.
 
-Candidates are all long tokens and all values given to a credential's name.
+Candidates are all long tokens and all values given to a credential's name, be
+it by a sign, as an option of a command or within a tag.
 
 The forest looks at a candidate's length and alphabet, at how often its
 characters change kind, at how much of it is made of dictionary words, at the
@@ -32,10 +33,15 @@ MASK = "<secret>"
 NAMES = (r"(?:token|secret|pass(?:w|phrase|code|key|_|\b)|pwd|(?:api|access|account|signing|encryption|master)[ _-]?key|private|credential"
          r"|auth(?!ors?\b)|bearer)")
 CREDENTIAL = re.compile(f"(?i){NAMES}")
+# A credential's name as a tag or as an option of a command, before its value.
+TAGGED = re.compile(rf"(?i)(?:<[\w.:-]*{NAMES}[\w.-]*>|(?<![\w-])--?[\w-]*{NAMES}[\w-]*[ \t]+[\"']?)([^\s<>\"'-][^\s<>\"']*)")
 # What may stand between a credential's name and the sign that assigns it, and the value: quoted, or up to a space or the next assignment.
 NAMED = re.compile(rf"(?i){NAMES}[\w.-]*[\"'\])]*[ \t]*(?::[ \t]*\w*[ \t]*)?$")
 VALUE = re.compile(r"""(?i)>?[ \t]*(?:(?:bearer|basic|token)[ \t]+)?"""
                    r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|([^\s"'=](?:(?![,;&][\w.-]{1,40}[=:])\S)*))""")
+OPENED = re.compile(rf"(?i)(?:<[\w.:-]*{NAMES}[\w.-]*>|(?<![\w-])--?[\w-]*{NAMES}[\w-]*[ \t]+)[\"']?$")
+NAMED_END = re.compile(rf"(?i){NAMES}[\w.-]*[\"'\])]*\s*(?::\s*\w+\s*)?(?::=|=>|[=:])\s*(?:(?:bearer|basic|token)\s+)?[\"']?$")
+EXPRESSION = re.compile(r"^[$<{%]|^[A-Za-z_]\w*(?:(?:\.|->|::)\w+)*[(\[]|^[A-Za-z_]+(?:(?:\.|->|::)[A-Za-z_]+)+$")
 BENIGN = re.compile(r"(?i)(commit|sha-?\d+|md5|hash|checksum|digest|uuid|card|phone|isbn|example)")
 FIXTURE = re.compile(r"(?i)(test|example|sample|fixture|mock|doc)")
 PREFIX = re.compile(r"(AKIA|ASIA|gh[pousr]_|sk_live_|sk-|xox[abprs]-|AIza|glpat-|eyJ)")
@@ -65,6 +71,9 @@ def describe(token: str, before: str, after: str, path: str) -> list[float]:
         float(CREDENTIAL.search(before) is not None), float(BENIGN.search(before) is not None),
         float(before.rstrip().endswith(("=", ":"))), float(before.rstrip("\"'").rstrip().endswith(("=", ":")) and before[-1:] in ("'", '"')),
         float(after[:1] in ("'", '"') and after != ""), float(FIXTURE.search(path) is not None),
+        float(OPENED.search(before) is not None),
+        float(after[:1] in ("", "\n")), float(after[:1] == " " and after[1:2].isalpha()), float(token.isalpha()), float(NAMED_END.search(before) is not None),
+        float(EXPRESSION.search(token) is not None),
     ]
 
 
@@ -79,6 +88,7 @@ def _places(text: str) -> list[tuple[int, int]]:
                 end = start + len(text[start:end].rstrip("\"',;.)]}"))
             if start < end:
                 found.add((start, end))
+    found.update(m.span(1) for m in TAGGED.finditer(text))
     return sorted(found)
 
 
@@ -127,13 +137,15 @@ def plain_label() -> Column:
     expression = ~quoted & secret.rlike(r"^[A-Za-z_]\w*((\.|->|::)\w+)*[(\[]|^[A-Za-z_]+((\.|->|::)[A-Za-z_]+)+$")
     prose = ~quoted & secret.rlike(r"^\p{L}+$") & after.rlike(r"^ \p{L}+([ .,;]|$)")
     value = ~placeholder & ~expression & ~secret.rlike(r"\s")
+    opened = before.rlike(OPENED.pattern)
     long, issued = F.length(secret) >= 20, secret.rlike(f"^{PREFIX.pattern}")
     return (F.when(before.rlike(r"(?i)(checksum|commit|md5|sha-?256|example)\W*$"), 0.0)
             .when(mixed & long & (issued | (quoted & assigned)), 1.0)
-            .when(value & mixed & credential & (F.length(secret) >= 8), 1.0)
+            .when(value & mixed & (credential | opened) & (F.length(secret) >= 8), 1.0)
+            .when(value & opened & before.rlike(">$") & after.rlike("^</"), 1.0)
             .when(value & password & (quoted | alone | (mixed & (F.length(secret) >= 6))), 1.0)
-            .when((password | credential) & (placeholder | expression | prose), 0.0)
-            .when(~password & ~credential & ~issued & (~secret.rlike("[0-9]") | ~secret.rlike("[A-Za-z]")), 0.0))
+            .when((password | credential | opened) & (placeholder | expression | prose), 0.0)
+            .when(~password & ~credential & ~opened & ~issued & (~secret.rlike("[0-9]") | ~secret.rlike("[A-Za-z]")), 0.0))
 
 
 def plain_labels(found: DataFrame) -> DataFrame:
@@ -151,7 +163,9 @@ def train_filter(labelled: DataFrame, most: int = 20_000, trees: int = 20) -> Ra
     rows = materialize(parts[0].union(parts[1]))
     if rows.select("label").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=1, featuresCol="vector", labelCol="label")
+    # Every tree sees all rows, so that a form of which there are few findings is learnt too; the trees differ by their features.
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=16, seed=1, featuresCol="vector", labelCol="label", bootstrap=False,
+                                    featureSubsetStrategy="onethird", maxBins=256)
     return forest.fit(rows.select(array_to_vector("features").alias("vector"), "label"))
 
 
@@ -159,13 +173,11 @@ def _judge(docs: DataFrame, labelled: DataFrame | None, least: float, path: str)
     """The accepted candidates, without those inside a longer accepted one."""
     found = materialize(candidates(docs, path))
     forest = train_filter(plain_labels(found) if labelled is None else labelled)
-    certain = plain_label()
     if forest is None:
-        judged = found.withColumn("chance", certain)
+        judged = found.withColumn("chance", plain_label())
     else:
         judged = forest.transform(found.withColumn("vector", array_to_vector("features")))
-        chance = vector_to_array("probability")[1]
-        judged = judged.withColumn("chance", F.coalesce(certain, chance) if labelled is None else chance)
+        judged = judged.withColumn("chance", vector_to_array("probability")[1])
     kept = judged.where(F.col("chance") >= least).select(
         "doc_id", "text_id", "start", "secret", F.col("chance").alias("probability"), (F.col("start") + F.length("secret")).alias("end"))
     # Sorted by start, the longer first; equal places are rows that repeat a document, and all stay.
@@ -178,10 +190,10 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
 
     ``docs`` needs ``doc_id`` and ``text``; the column ``path`` is used if it is
     there.  ``labelled`` has ``features`` (from ``candidates``) and ``label``;
-    without it, the findings in ``docs`` that leave no doubt are used and keep
-    their label, and the forest judges the others.  If all of those are of one
-    kind there is nothing to learn, and the candidates labelled 1 are returned.  Null and empty texts hold no secret; rows that repeat a
-    ``doc_id`` each give their own.
+    without it, the forest learns from the findings in ``docs`` that leave no
+    doubt.  It judges all candidates.  If what it could learn from is of one kind
+    only, the candidates labelled 1 are returned.  Null and empty texts hold no
+    secret; rows that repeat a ``doc_id`` each give their own.
     """
     return _judge(docs, labelled, least, path).select("doc_id", "start", "secret", "probability")
 

@@ -8,13 +8,13 @@ import textwrap
 import numpy as np
 from pyspark.sql import functions as F
 
-from bookwise.llm.chat import conversation_digests
+from bookwise.llm.chat import conversation_digests, format_conversations
 from bookwise.llm.importance import resample
 from bookwise.llm.license_texts import TEXTS
 from bookwise.llm.licenses import scan_licenses
 from bookwise.llm.mixing import mix_documents, rake
 from bookwise.llm.packing import fullest, pack_documents, plan_sequences
-from bookwise.llm.secrets import mask_secrets, scan_secrets
+from bookwise.llm.secrets import candidates, mask_secrets, scan_secrets
 from bookwise.llm.simhash import fingerprint, near_duplicates, one_of_each_group
 from bookwise.llm.suffix_dedup import remove_repeated_passages
 
@@ -73,6 +73,28 @@ def test_conversations_come_back_from_their_format(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_branches_are_ranked_as_by_brute_force(spark):
+    r = random.Random(14)
+    rows = [(tree, k, r.randrange(k) if k and r.random() < .95 else None, "user", f"m{k}", r.choice([None, 0.5, 1.0, 2.0])) for tree in (1, 2, None) for k in range(40)]
+    circle = [(1, 100, 101, "user", "x", 9.0), (1, 101, 100, "user", "x", 9.0), (1, 102, 101, "user", "x", 9.0), (2, 103, 103, "user", "x", 9.0)]
+    schema = "tree_id long, message_id long, parent_id long, role string, text string, score double"
+    want = []
+    for tree in (1, 2, None):
+        up = {m: (p, s or 0.0) for t, m, p, _, _, s in rows if t == tree}
+        paths = []
+        for leaf in set(up) - {p for p, _ in up.values()}:
+            path = [leaf]
+            while up[path[-1]][0] is not None:
+                path.append(up[path[-1]][0])
+            paths.append((-sum(up[m][1] for m in path), -len(path), leaf, path[::-1]))
+        want += [(tree, rank, "".join(f"### user: m{m}</turn>\n" for m in p[3])) for rank, p in enumerate(sorted(paths), start=1)]
+    table = spark.createDataFrame(rows + circle + rows[:50], schema).selectExpr("*", "text AS branch", "text AS depth")
+    got = [(g.tree_id, g.branch, g.formatted) for g in format_conversations(table, branches=None).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert {g.formatted for g in format_conversations(table).collect()} == {text for _, rank, text in want if rank == 1}
+    assert format_conversations(table.limit(0)).count() == 0
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     r = random.Random(5)
     texts = [None, "", *[words(r, r.randint(1, 60)) for _ in range(60)], words(r, 400)]
@@ -126,6 +148,19 @@ def test_values_of_credential_names_are_secrets_whatever_their_form(docs):
     assert hidden[:len(want) + len(usual)] == [form.format("<secret>") for form in want] + usual
 
 
+def test_forest_finds_planted_secrets_it_was_not_trained_on(docs):
+    r = random.Random(9)
+    value = lambda: "".join(r.choices("abcdefghkmnpqrstuvwxyzABCDEFGH23456789!@.", k=r.randint(9, 30)))  # all credentials here are made up for the test
+    secret = ["run --password {} now", "<password>{}</password>", 'secret_key = "{}"', "API_KEY={}\n", "passwd: '{}'"]
+    usual = ["commit {:.0}5f3a9c0e1b7d2468ace013579bdf2468ace01357", "internationalisation/of/{:.0}documentation", "password: please ask", "--token-file settings", "token = read(config)"]
+    rows = [(form.format(v), v) for form in secret for v in (value() for _ in range(60))]
+    texts = [f"{words(r, 4)} {t}" if not t.startswith("API") else f"{words(r, 4)}\n{t}" for t, _ in rows] + [f"{words(r, 4)} {r.choice(usual).format('')}" for _ in range(300)]
+    taught = candidates(docs(texts)).where("doc_id % 2 = 0").select("features", (F.col("doc_id") < len(rows)).cast("double").alias("label"))
+    found = {(f.doc_id, f.secret) for f in scan_secrets(docs(texts), taught).collect() if f.doc_id % 2}
+    want = {(i, v) for i, (_, v) in enumerate(rows) if i % 2}
+    assert len(found & want) >= 0.9 * len(want) and len(found & want) >= 0.95 * len(found)
+
+
 def test_licences_by_whole_text_and_line(docs):
     mit = "Copyright (c) 2020 Somebody\n" + TEXTS["MIT"].upper().replace(",", " ,")
     texts = [mit, "some text\nReleased under the MIT Licence!\nmore", "Released under the MIT License, mostly", None, ""]
