@@ -63,6 +63,9 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[str], k: int, sa
     return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_r")
 
 
+FEW_DONORS = 2_000  # one cell holds them all
+
+
 def nearest_donors(asked: DataFrame, donors: DataFrame, features: list[str], k: int) -> DataFrame:
     """The ``k`` nearest rows of ``donors`` (``_d_<feature>``, ``_d_order``, ``_d_target``) for each row of ``asked``.
 
@@ -74,10 +77,10 @@ def nearest_donors(asked: DataFrame, donors: DataFrame, features: list[str], k:
     coordinates present in both rows, scaled up to all columns.
     """
     n_cols, absent = len(features) + 1, F.lit(None).cast("long")
-    spans = asked.select(*features).union(donors.select(*[f"_d_{f}" for f in features])).agg(
-        *[F.max(f) - F.min(f) for f in features]).first()
+    every = asked.select(*features, F.lit(0).alias("_n")).union(donors.select(*[f"_d_{f}" for f in features], F.lit(1)))
+    *spans, number = every.agg(*[F.max(f) - F.min(f) for f in features], F.sum("_n")).first()
     span = max([float(s) for s in spans if s is not None] + [0.0]) or 1.0
-    size = span * min(1.0, (8 * k / max(1, donors.count())) ** (1 / len(features)))
+    size = span if (number or 0) <= FEW_DONORS else span * (8 * k / number) ** (1 / len(features))
     subsets = [s for n in range(1, len(features) + 1) for s in combinations(range(len(features)), n)]
 
     def cell(prefix: str, subset: tuple[int, ...]) -> list[Column]:

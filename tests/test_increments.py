@@ -1,6 +1,10 @@
 """Tables that grow load by load: the monthly fact and the streamed reservation dimension."""
 
-from bookwise.operators.impute import nearest_donors
+import random
+
+import pytest
+
+from bookwise.operators import impute
 from bookwise.plans.monthly_fact import merge_months, read_months
 from bookwise.plans.warehouse import FACT_COLUMNS
 from bookwise.sources import storage
@@ -51,14 +55,15 @@ def test_reservation_keys_never_change(spark, tmp_path):
         assert {tuple(r) for r in current_dimension(spark, table).collect()} == {(1, 5, "confirmed"), (2, 9, "Pending "), (3, 2, ""), (4, 4, "x")}
 
 
-def test_nearest_donors_as_by_all_pairs(spark):
-    import random
+@pytest.mark.parametrize("few", [0, 2_000])
+def test_nearest_donors_as_by_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(impute, "FEW_DONORS", few)
     r = random.Random(8)
     value = lambda: None if r.random() < .2 else round(r.choice([r.gauss(0, 1), r.gauss(50, 1)]), 1)
     asked = [(value(), value()) for _ in range(40)]
     donors = [(value(), value(), n, float(n)) for n in range(300)]
     names = spark.createDataFrame(asked, "x double, y double"), spark.createDataFrame(donors, "_d_x double, _d_y double, _d_order long, _d_target double")
-    found = nearest_donors(*names, ["x", "y"], 3)
+    found = impute.nearest_donors(*names, ["x", "y"], 3)
     assert "NestedLoop" not in found._jdf.queryExecution().toString()
     got = {}
     for row in found.collect():
