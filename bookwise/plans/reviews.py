@@ -64,6 +64,11 @@ def chained_imputation(df: DataFrame, id_col: str, cols: list[str], rounds: int
     return cur
 
 
+def season_of_day(season: DataFrame) -> DataFrame:
+    """The season key of each day: of several rows for a day, the one that arrived last."""
+    return latest_per_key(season.select(F.to_date("event_date").alias("_e_day"), "sk_saison", "load_seq"), "_e_day").drop("load_seq")
+
+
 def build_fact_seasonal(src: Sources, d: dict[str, DataFrame], season: DataFrame) -> DataFrame:
     """First fact layout: nine inner lookups per reservation row -- reservation,
     event and service keys, the event and service rows, evaluation,
@@ -92,9 +97,7 @@ def build_fact_seasonal(src: Sources, d: dict[str, DataFrame], season: DataFrame
                           "id_beneficiary").drop("load_seq").withColumnRenamed("id_complaint", "bk_complaint")
     comp = comp.join(d["complaint"].select("bk_complaint", "id_complaint"), "bk_complaint").drop("bk_complaint")
     f = f.join(comp, "id_beneficiary")
-    seas = latest_per_key(season.select(F.to_date("event_date").alias("_e_day"), "sk_saison",
-                                        F.col("sk_saison").alias("load_seq")), "_e_day").drop("load_seq")
-    f = f.join(seas, "_e_day")
+    f = f.join(season_of_day(season), "_e_day")
     return f.select("reservation_sk", "event_sk", "service_key", "sk_evaluation", "sk_beneficiary", "id_complaint",
                     "sk_saison", parse_int("price", blank=0).alias("price"),
                     parse_int("budget", blank=0).alias("budget"),
@@ -154,5 +157,7 @@ def run_impute_review_chained(spark: SparkSession, source_dir: str) -> DataFrame
 def run_load_fact_seasonal(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first fact layout, with the season of each event's day."""
     wh = Warehouse(spark, source_dir)
-    season = dims.merge_dimension(dims.season_rows(season_sheet(spark, source_dir)), None, dims.SEASON)
+    sheet = season_sheet(spark, source_dir)
+    arrived = sheet.groupBy("idSaison").agg(F.max("load_seq").alias("load_seq"))
+    season = dims.merge_dimension(dims.season_rows(sheet), None, dims.SEASON).join(arrived, "idSaison")
     return build_fact_seasonal(wh.src, wh.dimensions(), season)
