@@ -83,7 +83,3 @@ def drop_first_rows(df: DataFrame, n: int, time: str, keys=None) -> DataFrame:
     """Drop each series' first ``n`` rows (feature warm-up)."""
     return (df.withColumn("_pos", F.row_number().over(series_window(time, keys)))
               .where(F.col("_pos") > n).drop("_pos"))
-
-
-def month_range_spine(lo: Column, hi: Column) -> Column:
-    return F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))
