@@ -36,7 +36,6 @@ from bookwise.llm.blocks import group_starts, mix, shuffle_partitions, sized_sli
 from bookwise.sources.storage import materialize
 
 Q = 20  # bytes in an initial bucket; two 16-byte identifiers must fit in any window
-NEVER = np.uint32(0xFFFFFFFF)
 BUCKETS = "bucket int, base long, docs binary, keys binary"
 RANGES = "doc_id long, digest long, ranges binary"
 
@@ -54,7 +53,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarr
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     words = _words(data)
     grams = mix(mix(words[:-12], words[8:-4]), words[12:])
-    low = (grams >> np.uint64(32)).astype(np.uint32)
+    low = np.maximum((grams >> np.uint64(32)).astype(np.uint32), np.uint32(1))  # 0 marks places without a window
     width = span - Q + 1
     least, have = low, 1
     while have < width:
