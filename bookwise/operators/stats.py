@@ -1,8 +1,8 @@
 """Descriptive statistics as single native aggregations.
 
-Quantiles use Spark's exact ``percentile`` (linear interpolation at
-``p * (n - 1)``) where a result must be exact, and ``percentile_approx`` where
-an approximate answer with a bounded rank error is the point.  Correlations
+Quantiles are exact (linear interpolation at ``p * (n - 1)``, see
+``quantiles``) where a result must be, and use ``percentile_approx`` where an
+approximate answer with a bounded rank error is the point.  Correlations
 are computed over complete pairs and guarded: a constant side or fewer than
 two pairs gives NULL instead of an error.
 """
@@ -12,18 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwise.operators.quantiles import exact_percentiles
+from bookwise.sources.storage import materialize
+
 
 def describe(df: DataFrame, cols: list[str], name_col: str = "column_name") -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per column, one row per column."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("_v")) for c in cols])).alias("_p")) \
-        .select("_p.*")
-    q = F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long.groupBy(name_col).agg(
-        F.count("_v").alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
-        F.min("_v").alias("min"), q.alias("_q"), F.max("_v").alias("max"))
-    return out.select(name_col, "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
-                      F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+    df = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    quartiles = exact_percentiles(df, cols, [0.25, 0.5, 0.75])
+    found = []
+    for c in cols:
+        q25, q50, q75 = (F.lit(q).cast("double") for q in quartiles[c])
+        found.append(F.struct(
+            F.lit(c).alias(name_col), F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
+            F.min(c).alias("min"), q25.alias("q25"), q50.alias("q50"), q75.alias("q75"), F.max(c).alias("max")))
+    return df.agg(F.array(*found).alias("_found")).select(F.inline("_found"))
 
 
 def pair_stats(a: str, b: str, prefix: str) -> list[Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bookwise.functions import is_q4, parse_int, status_flag
 from bookwise.operators import stats
 from bookwise.operators import timeseries as ts
+from bookwise.operators.quantiles import exact_percentiles
 from bookwise.operators.relational import assign_dense_keys, latest_per_key
 from bookwise.plans.warehouse import Warehouse
 from bookwise.sources import delimited, storage
@@ -28,8 +29,8 @@ TARGET = "cancellation_rate"
 def impute_median(df: DataFrame, col: str) -> DataFrame:
     """Replace NULLs of ``col`` by its exact median over the frame (mean of the
     two middle values when the count is even)."""
-    med = df.agg(F.percentile(F.col(col), 0.5)).first()[0]
-    return df if med is None else df.withColumn(col, F.coalesce(F.col(col), F.lit(float(med))))
+    median = exact_percentiles(df, [col], [0.5])[col][0]
+    return df if median is None else df.withColumn(col, F.coalesce(F.col(col), F.lit(median)))
 
 
 def cancellation_events(fact: DataFrame, dim_reservation: DataFrame, dim_event: DataFrame,

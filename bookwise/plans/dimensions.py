@@ -11,6 +11,7 @@ numbers new ids after the current maximum.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,54 +60,51 @@ def per_key_rows(df: DataFrame, key: str, last: dict[str, object] | None = None,
     return out.select(*cols)
 
 
-def merge_dimension(incoming: DataFrame, existing: DataFrame | None, spec: DimSpec) -> DataFrame:
-    """Insert-or-update ``incoming`` (one row per key, with ``_first_seq``) into
-    ``existing``.
+def number_dimension(incoming: DataFrame, spec: DimSpec) -> DataFrame:
+    """A new dimension from ``incoming`` (one row per key, with ``_first_seq``)."""
+    return assign_dense_keys(incoming, spec.sk, [FIRST, spec.key], start=1).select(*spec.columns)
+
+
+def changed_rows(incoming: DataFrame, existing: DataFrame, spec: DimSpec) -> DataFrame:
+    """The rows that an insert-or-update of ``incoming`` (one row per key, with
+    ``_first_seq``) adds to ``existing`` or changes in it.
 
     * keys in both: surrogate key and frozen columns from the target, other
       attributes from the incoming row -- an incoming NULL overwrites (a
       presence marker decides, not ``coalesce``);
-    * keys only in the target survive unchanged;
     * new keys get surrogate keys after the target's maximum, numbered by the
       arrival of their first row.
     """
     attrs = [c for c in spec.columns if c not in (spec.key, spec.sk)]
-    if existing is None or spec.mode == "replace":
-        keyed = assign_dense_keys(incoming, spec.sk, [FIRST, spec.key], start=1)
-        return keyed.select(*spec.columns)
-    inc = incoming.select(spec.key, FIRST, *attrs).withColumn("_in", F.lit(True))
-    ex = existing.select(spec.key, spec.sk, *attrs).withColumn("_ex", F.lit(True))
-    j = ex.alias("x").join(inc.alias("i"), spec.key, "full_outer")
-    merged_cols = {}
-    for c in attrs:
-        if c in spec.frozen:
-            merged_cols[c] = F.when(F.col("x._ex"), F.col(f"x.{c}")).otherwise(F.col(f"i.{c}"))
-        else:
-            merged_cols[c] = F.when(F.col("i._in"), F.col(f"i.{c}")).otherwise(F.col(f"x.{c}"))
-    merged = j.select(F.col(spec.key), F.col(f"x.{spec.sk}").alias(spec.sk), F.col(f"i.{FIRST}").alias(FIRST),
-                      *[e.alias(c) for c, e in merged_cols.items()])
-    max_sk = existing.agg(F.max(spec.sk)).first()[0] or 0
-    kept = merged.where(F.col(spec.sk).isNotNull()).select(*spec.columns)
-    fresh = assign_dense_keys(merged.where(F.col(spec.sk).isNull()).drop(spec.sk), spec.sk,
-                              [FIRST, spec.key], start=int(max_sk) + 1).select(*spec.columns)
-    return kept.unionByName(fresh)
+    follows = [c for c in attrs if c not in spec.frozen]
+    old = existing.select(spec.key, spec.sk, *[F.col(c).alias(f"_old_{c}") for c in attrs])
+    rows = incoming.select(spec.key, FIRST, *attrs).join(old, spec.key, "left")
+    known = F.col(spec.sk).isNotNull()
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in follows], F.lit(False))
+    kept = rows.where(known & differs).select(*[
+        F.col(f"_old_{c}").alias(c) if c in spec.frozen else F.col(c) for c in spec.columns])
+    last = existing.agg(F.max(spec.sk)).first()[0] or 0
+    fresh = assign_dense_keys(rows.where(~known).drop(spec.sk), spec.sk, [FIRST, spec.key], start=int(last) + 1)
+    return kept.unionByName(fresh.select(*spec.columns))
 
 
 def store_dimension(spark: SparkSession, incoming: DataFrame, spec: DimSpec,
                     target_dir: str | None) -> DataFrame:
-    """Merge into the current snapshot under ``target_dir`` and switch to a new one.
+    """Merge into the table under ``target_dir`` and return it as it is then.
 
-    Without a target the fresh dimension is returned as a lazy plan.  Rerunning
-    with the same input writes an identical snapshot (keys of existing ids
-    never change).
+    Without a target the fresh dimension is returned as a lazy plan.  Keys of
+    existing ids never change, and only changed rows are written, so a load
+    costs what it brings; rerunning one writes nothing.
     """
     if target_dir is None:
-        return merge_dimension(incoming, None, spec)
+        return number_dimension(incoming, spec)
     table = f"{target_dir.rstrip('/')}/{spec.name}"
     existing = storage.read_current(spark, table) if spec.mode == "upsert" else None
-    merged = merge_dimension(incoming, existing, spec)
-    path = storage.write_snapshot(merged, table)
-    return spark.read.parquet(path)
+    if existing is None:
+        path = storage.write_table(number_dimension(incoming, spec), table)
+    else:
+        path = storage.write_changes(changed_rows(incoming, existing, spec), table, spec.key)
+    return storage.read_version(spark, path)
 
 
 # --------------------------------------------------------------------------

@@ -159,5 +159,5 @@ def run_load_fact_seasonal(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     sheet = season_sheet(spark, source_dir)
     arrived = sheet.groupBy("idSaison").agg(F.max("load_seq").alias("load_seq"))
-    season = dims.merge_dimension(dims.season_rows(sheet), None, dims.SEASON).join(arrived, "idSaison")
+    season = dims.number_dimension(dims.season_rows(sheet), dims.SEASON).join(arrived, "idSaison")
     return build_fact_seasonal(wh.src, wh.dimensions(), season)

@@ -2,7 +2,8 @@
 
 Every write gets a folder of its own, ``<table>/_v<n>-<random>``, and counts
 once Spark has put its ``_SUCCESS`` marker there.  A table is its newest
-complete version and what was appended after it.  So two jobs can load the
+complete version and what was appended after it.  A version may also hold only
+the rows that changed since an earlier one, which its name then ends with.  So two jobs can load the
 same table at the same time, a crash leaves the previous version current, and
 a result that was returned earlier still reads the files it was returned with.
 
@@ -29,6 +30,9 @@ from pyspark.sql.types import StructType
 WAREHOUSE_CONF = "spark.bookwise.warehouse.dir"
 VERSION = "_v"
 APPENDED = "-add"  # ends the name of a version that adds to the ones before it
+CHANGES = "-on-"  # in the name of a version of changed rows, before the name of the version that they change
+CHANGED_KEY = "bookwise.key"  # metadata of the column by which changed rows replace others
+REWRITE_SHARE = 0.1  # once more rows than this have changed, a table is written anew
 
 
 def _slug(path: str) -> str:
@@ -118,8 +122,57 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if not names and _created_files(spark, table_dir):
         return spark.read.parquet(table_dir)
     whole = [k for k, name in enumerate(names) if not name.endswith(APPENDED)]
-    names = names[whole[-1] if whole else 0:]
-    return spark.read.parquet(*[f"{table_dir.rstrip('/')}/{name}" for name in names]) if names else None
+    paths = [f"{table_dir.rstrip('/')}/{name}" for name in names[whole[-1] if whole else 0:]]
+    if not paths or CHANGES not in paths[0]:
+        return spark.read.parquet(*paths) if paths else None
+    changed = read_version(spark, paths[0])
+    return changed.unionByName(spark.read.parquet(*paths[1:])) if paths[1:] else changed
+
+
+def _changed_version(path: str) -> str | None:
+    """The path of the version that the rows at ``path`` change, if they are only changes."""
+    table_dir, name = path.rsplit("/", 1)
+    return f"{table_dir}/{VERSION}{name.split(CHANGES)[1]}" if CHANGES in name else None
+
+
+def _replace(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    return rows.join(changes.select(key), key, "left_anti").select(*rows.columns).unionByName(changes)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The whole table as of the version at ``path``, which may hold only changed rows."""
+    rows, before = spark.read.parquet(path), _changed_version(path)
+    if before is None:
+        return rows
+    key = next(f.name for f in rows.schema if CHANGED_KEY in f.metadata)
+    return _replace(spark.read.parquet(before), rows.withMetadata(key, {}), key)
+
+
+def write_changes(changes: DataFrame, table_dir: str, key: str) -> str:
+    """Add rows to a table or replace those with the same ``key``; returns the path of the new version.
+
+    Only the rows changed since the last whole version are written, until they
+    make up more than REWRITE_SHARE of it; then the table is written whole.
+    Without any change the current version stays.  ``key`` is unique and never
+    null in both.
+    """
+    spark = changes.sparkSession
+    current = current_snapshot(spark, table_dir)
+    if current is None:
+        return write_table(changes, table_dir)
+    changes = materialize(changes)
+    if changes.isEmpty():
+        return current
+    whole = _changed_version(current)
+    if whole is not None:
+        changes = _replace(spark.read.parquet(current), changes, key)
+    whole = whole or current
+    rows = spark.read.parquet(whole)
+    if changes.count() > REWRITE_SHARE * rows.count():
+        return write_table(_replace(rows, changes, key), table_dir)
+    path = new_version(spark, table_dir, CHANGES + whole.rsplit("/", 1)[1][len(VERSION):])
+    changes.withMetadata(key, {CHANGED_KEY: True}).write.parquet(path)
+    return path
 
 
 def write_snapshot(df: DataFrame, table_dir: str) -> str:

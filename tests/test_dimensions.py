@@ -27,7 +27,7 @@ def test_frozen_attribute_kept_from_first_load(spark, tmp_path):
 def test_reservation_first_row_null_status_drops_id(spark):
     df = spark.createDataFrame([(1, None, 1), (1, "confirmed", 2), (2, "pending", 3)],
                                "id_reservation long, status string, load_seq long")
-    out = dims.merge_dimension(dims.reservation_rows(df), None, dims.RESERVATION).collect()
+    out = dims.number_dimension(dims.reservation_rows(df), dims.RESERVATION).collect()
     assert [(r.reservation_sk, r.bk_reservation, r.status) for r in out] == [(1, 2, "pending")]
 
 
@@ -37,7 +37,7 @@ def test_category_keeps_last_subcategory(spark):
     subs = spark.createDataFrame([(10, "Buffet", 1, 1), (11, "Food truck", 1, 2), (12, "X", 99, 3),
                                   (13, None, 3, 4), (10, "Buffet", 1, 5)],
                                  "id_subcategory long, name string, id_category long, load_seq long")
-    out = dims.merge_dimension(dims.category_rows(cats, subs), None, dims.CATEGORY).orderBy("category_id").collect()
+    out = dims.number_dimension(dims.category_rows(cats, subs), dims.CATEGORY).orderBy("category_id").collect()
     assert [tuple(r) for r in out] == [(1, 1, "Catering", "Food truck"), (2, 3, "Music", None)]
 
 
@@ -48,3 +48,28 @@ def test_dim_date_calendar(spark):
     assert (first.date_id, first.month, first.quarter, first.semester, first.day) == (
         20220101, "2022-01", 1, 1, "Saturday")
     assert d.agg(F.max("date_id")).first()[0] == 20261231
+
+
+def test_a_load_writes_only_what_it_changes(spark, tmp_path):
+    spec = dims.DimSpec("dim_t", "bk", "sk", ("sk", "bk", "attr"))
+    target = str(tmp_path)
+
+    def load(rows):
+        return dims.store_dimension(spark, spark.createDataFrame(rows, "bk string, attr string, _first_seq long"), spec, target)
+
+    def written():
+        return {v.name: spark.read.parquet(str(v)).count() for v in (tmp_path / "dim_t").iterdir()}
+
+    want = {f"k{i}": (i + 1, "old") for i in range(1_000)}
+    first = load([(k, attr, sk) for k, (sk, attr) in want.items()])
+    load([("k5", "new", 1), ("k6", "old", 2), ("n1", "added", 3)])
+    last = load([("k5", "newer", 1), ("k7", None, 2), ("n1", "added", 3), ("n2", "added", 4)])
+    want |= {"k5": (6, "newer"), "k7": (8, None), "n1": (1_001, "added"), "n2": (1_002, "added")}
+    assert {r.bk: (r.sk, r.attr) for r in last.collect()} == want and last.count() == 1_002
+    assert first.count() == 1_000 and first.where("attr = 'old'").count() == 1_000
+    assert sorted(written().values()) == [2, 4, 1_000]
+    load([("k7", None, 1)])
+    assert len(written()) == 3
+    last = load([(f"k{i}", "all", i) for i in range(300)])
+    assert max(written().items())[1] == last.count() == 1_002
+    assert last.where("attr = 'all'").count() == 300
