@@ -89,7 +89,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str
 
     rows, asks = usable_rows(vectors), usable_rows(queries).dropDuplicates(["id"])
     n_rows, n_asks = -(-rows.count() // VECTORS) or 1, -(-asks.count() // QUERIES) or 1
-    place = F.xxhash64(F.monotonically_increasing_id())
+    place = F.xxhash64("id", "vector")  # of the row alone: a task that runs again puts each row where it was
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     rows = rows.withColumn("row_block", F.pmod(place, F.lit(n_rows)).cast("int")).withColumn("ask_block", every(n_asks))
     asks = asks.withColumn("ask_block", F.pmod(F.xxhash64("id"), F.lit(n_asks)).cast("int")).withColumn("row_block", every(n_rows))

@@ -52,3 +52,13 @@ def test_nearest_are_exact(spark):
         order = [i for i in np.lexsort((np.arange(len(scores)), -scores)) if i != q][:3]
         assert sorted(got[q, k] for k in (1, 2, 3)) == sorted(order)
     assert nearest_vectors(vectors, vectors.limit(0)).count() == 0
+
+
+def test_nearest_in_order_with_ties_and_repeats(spark):
+    data = [(9, [1.0, 0.0], "a"), (3, [2.0, 0.0], "b"), (5, [4.0, 0.0], "c"), (5, [4.0, 0.0], "c"), (4, [0.0, 3.0], "d"),
+            (7, [3.0, 4.0], "e"), (None, [1.0, 0.0], "f")]
+    vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>, score string")
+    got = nearest_vectors(vectors, vectors.where("vec_id in (9, 5)"), k=4).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [
+        (5, 1, 3, 1.0), (5, 2, 9, 1.0), (5, 3, 7, 0.6), (5, 4, 4, 0.0),
+        (9, 1, 3, 1.0), (9, 2, 5, 1.0), (9, 3, 5, 1.0), (9, 4, 7, 0.6)]
