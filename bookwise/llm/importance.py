@@ -68,31 +68,42 @@ def examples(ids: DataFrame, most: int) -> DataFrame:
     return ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
-def fit_ratio(docs: DataFrame, targets: DataFrame) -> np.ndarray:
-    """Log ratio of target to raw probability for each hashed n-gram.
+def fit_counts(docs: DataFrame, targets: DataFrame) -> np.ndarray:
+    """How often each hashed n-gram occurs in target texts (first row) and in all texts (second row).
 
-    ``targets`` holds a bounded number of ids of target documents.  The raw
-    counts cover all of ``docs``.
+    ``targets`` holds a bounded number of ids of target documents.
     """
     chosen = targets.withColumn("target", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     counted = marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(_count, "gram long, raw long, target long")
-    raw, target = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for r in counted.groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect():
-        raw[r["gram"]] += r["raw"]
-        target[r["gram"]] += r["target"]
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + PRIOR) / (expected + PRIOR))
+    counts = np.zeros((2, 1 << BITS))
+    for r in counted.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).collect():
+        counts[:, r["gram"]] = r["target"], r["raw"]
+    return counts
 
 
-def log_weight(text: Column, ratio: np.ndarray) -> Column:
-    """Log importance weight of a text: the sum of its n-grams' log ratios; zero for one without words."""
+def log_weight(text: Column, counts: np.ndarray, counted: bool = False) -> Column:
+    """Log importance weight of a text: the sum of its n-grams' log ratios; zero for one without words.
+
+    For texts that were ``counted`` among the targets, their own n-grams are
+    taken out of the target counts first, so that they weigh what they would
+    if the model had not seen them.
+    """
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
+        target, raw = counts
+        share = target.sum() / max(raw.sum(), 1)
+        ratio = np.log((target + PRIOR) / (raw * share + PRIOR))
         out = [np.zeros(0)]
         for batch in sized_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", SLICE):
             row, gram = hashed_ngrams(*text_bytes(batch.column("text")))
-            out.append(np.bincount(row, weights=ratio[gram], minlength=batch.num_rows))
+            weights = ratio[gram]
+            if counted:
+                length = np.bincount(row, minlength=batch.num_rows)
+                _, same, times = np.unique((row << BITS) + gram, return_inverse=True, return_counts=True)
+                others = (target.sum() - length[row]) / max(raw.sum(), 1)
+                weights = np.log((np.maximum(target[gram] - times[same], 0) + PRIOR) / (raw[gram] * np.maximum(others, 0) + PRIOR))
+            out.append(np.bincount(row, weights=weights, minlength=batch.num_rows))
         return pa.array(np.concatenate(out))
     return weigh(text)
 
@@ -138,18 +149,20 @@ def resample(docs: DataFrame, targets: DataFrame, rejects: DataFrame, k: int | N
     ``docs`` needs ``doc_id`` and ``text``; ``row`` keeps all its columns.
     ``targets`` and ``rejects`` hold ids of labelled documents, of which at most
     ``most`` each are used.  Without ``k``, as many are drawn as have a weight
-    that labelled targets have and labelled rejects don't.  Texts without words
+    that labelled targets have and labelled rejects don't, where each target is
+    judged as if the model had not seen it.  Texts without words
     weigh 1.  Documents tied with the last one drawn are drawn too.  With no
     target among the documents, or ``k`` or fewer documents, all are returned.
     """
     targets, rejects = materialize(examples(targets, most)), materialize(examples(rejects, most))
-    ratio = fit_ratio(docs, targets)
-    weighed = docs.select(F.struct(*docs.columns).alias("row"), log_weight(F.col("text"), ratio).alias("log_weight"))
+    counts = fit_counts(docs, targets)
+    weighed = docs.select(F.struct(*docs.columns).alias("row"), log_weight(F.col("text"), counts).alias("log_weight"))
     weighed = weighed.withColumn("key", F.col("log_weight") + gumbel(F.col("row.doc_id"), seed=seed))
     keys = materialize(weighed.select("row.doc_id", "log_weight", "key"))
     if k is None:
-        known = [np.array([r[0] for r in keys.join(F.broadcast(ids), "doc_id").select("log_weight").limit(2 * most).collect()])
-                 for ids in (targets, rejects)]
+        good = docs.select("doc_id", "text").join(F.broadcast(targets), "doc_id").select(log_weight(F.col("text"), counts, counted=True))
+        bad = keys.join(F.broadcast(rejects), "doc_id").select("log_weight")
+        known = [np.array([r[0] for r in weights.limit(2 * most).collect()]) for weights in (good, bad)]
         k = keys.where(F.col("log_weight") >= separating_weight(*known)).count()
     if k >= keys.count():
         return weighed.drop("key")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from bookwise.llm.chat import conversation_digests, format_conversations
-from bookwise.llm.importance import resample
+from bookwise.llm.importance import fit_counts, log_weight, resample
 from bookwise.llm.license_texts import TEXTS
 from bookwise.llm.licenses import scan_licenses
 from bookwise.llm.mixing import mix_documents, rake
@@ -190,3 +190,16 @@ def test_raking_meets_the_shares(spark, docs):
     assert all(abs(got.groupby(c).weight.sum() - 37.5).max() < 0.1 for c in "sl")
     assert mix_documents(docs([], source=[], lang=[])).count() == 0
     assert mix_documents(docs([None, "a b"] * 20, source=[None] * 40, lang=["en"] * 40)).count() > 0
+
+
+def test_targets_are_judged_as_if_unseen(docs):
+    texts = ["red apples", "red red pears", "green pears", None]
+    table = docs(texts)
+    weights = []
+    for left_out in range(3):
+        others = table.where(f"doc_id in (0, 1, 2) and doc_id <> {left_out}").select("doc_id")
+        row = table.where(f"doc_id = {left_out}").select(log_weight(F.col("text"), fit_counts(table, others))).first()
+        weights.append(row[0])
+    counts = fit_counts(table, table.where("doc_id < 3").select("doc_id"))
+    judged = [r[0] for r in table.orderBy("doc_id").select(log_weight(F.col("text"), counts, counted=True)).collect()]
+    assert np.allclose(judged, [*weights, 0.0])
