@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from bookwise.operators.relational import (assign_dense_keys, dedupe, latest_per_key, lookup, ordinal_buckets)
+from bookwise.operators.relational import (assign_dense_keys, dedupe, latest_per_key, lookup, ordinal_buckets,
+                                          with_computed)
 
 
 def test_dedupe_case(spark):
@@ -29,6 +30,22 @@ def test_dense_keys_are_dense_and_stable_under_repartition(spark):
     assert rows == sorted((r.load_seq, r.sk) for r in b.collect())
 
 
+def test_keys_alone_are_numbered_from_one_shuffle(spark):
+    rows = spark.range(1000).select(F.col("id").alias("load_seq"), (F.col("id") % 400).alias("k"), F.lit("text").alias("text"))
+    first = rows.groupBy("k").agg(F.min("load_seq").alias("load_seq"), F.max("text").alias("text"))
+    keys = assign_dense_keys(first, "sk", ["load_seq", "k"], width=100).select("k", "sk")
+    assert {(r.k, r.sk) for r in keys.collect()} == {(k, k + 1) for k in range(400)}
+    keys.collect()
+    assert keys._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 1
+
+
+def test_computed_columns_are_computed_once(spark):
+    rows = spark.range(10).select("id", F.lit("5").alias("text"))
+    joined = with_computed(rows, n=F.regexp_replace("text", "5", "6").cast("long")).join(spark.range(10).withColumnRenamed("id", "n"), "n")
+    assert joined.count() == 10
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") <= 1
+
+
 def test_ordinal_buckets_last_takes_remainder(spark):
     df = spark.range(100).withColumnRenamed("id", "load_seq")
     counts = {r.bucket: r["count"] for r in ordinal_buckets(df, ["load_seq"], 48).groupBy("bucket").count().collect()}
