@@ -5,6 +5,7 @@ import os
 from compare import assert_same, duck
 
 from bookwise.plans.warehouse_sql import FACT_RESERVATIONS_SQL
+from bookwise.sources import storage
 from bookwise.streaming import fact_append
 
 
@@ -22,3 +23,5 @@ def test_reservations_that_only_the_feed_has_reach_the_fact(spark, data_root, tm
         part.coalesce(1).write.mode("append").parquet(str(feed))
         fact_append.run_stream(spark, str(source), str(feed), str(tmp_path / "out"), str(tmp_path / "checkpoint"), rows.schema, compact_every=2)
     assert_same(fact_append.current_fact_of_run(spark, str(tmp_path / "out")), duck(whole, FACT_RESERVATIONS_SQL))
+    # What rows look up is worked out once for each of the two runs, whatever the number of batches.
+    assert len(storage.list_versions(spark, str(tmp_path / "out/fact_reservations/lookups/service"))) == 2
