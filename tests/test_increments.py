@@ -8,6 +8,7 @@ from bookwise.operators import impute
 from bookwise.plans.monthly_fact import merge_months, read_months
 from bookwise.plans.warehouse import FACT_COLUMNS
 from bookwise.sources import storage
+from bookwise.streaming import status_by_day
 from bookwise.streaming.dim_reservation import add_reservations, current_dimension
 
 FACT = ", ".join(f"{c} {'bigint' if i < 8 else 'int'}" for i, c in enumerate(FACT_COLUMNS))
@@ -55,6 +56,20 @@ def test_reservation_keys_never_change(spark, tmp_path):
         assert {tuple(r) for r in current_dimension(spark, table).collect()} == {(1, 5, "confirmed"), (2, 9, "Pending "), (3, 2, ""), (4, 4, "x")}
 
 
+def test_late_rows_move_a_booking_to_its_last_status(spark, tmp_path):
+    first, second = "Mon Jan 01 00:00:00 WAT 2024", "Tue Jan 02 09:30:00 WAT 2024"
+    arriving = [(1, first, "Confirmed ", 4), (2, first, None, 5), (1, second, "cancelled", 3), (2, second, "confirmed", 9),
+                (None, first, "confirmed", 6), (None, second, "confirmed", 7), (3, first, "confirmed", 8)]
+    want = {("2024-01-01", "confirmed", 2), ("2024-01-02", "confirmed", 2)}
+    for size in (1, 2, 7):
+        out = str(tmp_path / f"by{size}")
+        for number, start in enumerate(range(0, 7, size)):
+            batch = spark.createDataFrame(arriving[start:start + size], "id_reservation long, reservation_date string, status string, load_seq long")
+            for _ in range(2):  # the second time as after a stop
+                status_by_day.fold_batch(batch, number, out)
+        assert {(str(r.day), r.status, r.bookings) for r in status_by_day.current_counts(spark, out).collect()} == want
+
+
 @pytest.mark.parametrize("few", [0, 2_000])
 def test_nearest_donors_as_by_all_pairs(spark, monkeypatch, few):
     monkeypatch.setattr(impute, "FEW_DONORS", few)
