@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookwise.functions import parse_int, parse_java_date
 from bookwise.operators import impute
 from bookwise.operators import regression as rg
-from bookwise.operators.relational import latest_per_key
+from bookwise.operators.relational import latest_per_key, latest_values, with_computed
 from bookwise.plans import dimensions as dims
 from bookwise.plans.warehouse import Warehouse
 from bookwise.sources import storage
@@ -75,33 +75,27 @@ def build_fact_seasonal(src: Sources, d: dict[str, DataFrame], season: DataFrame
     beneficiary and complaint keys, and the season of the event day -- with
     price, budget and final price (blank as 0).  Business keys are matched to
     business keys."""
-    r = src.table("reservations", ["id_reservation", "id_service", "id_event", "final_price"])
-    f = r.join(d["reservation"].select(F.col("bk_reservation").alias("id_reservation"), "reservation_sk"),
-               "id_reservation")
-    f = f.join(d["event"].select(F.col("bk_event").alias("id_event"), "event_sk"), "id_event")
-    f = f.join(d["service"].select(F.col("service_bkey").alias("id_service"), "service_key"), "id_service")
-    ev = latest_per_key(src.table("event_plans", ["id_event", "budget", "id_beneficiary", "event_date", "load_seq"])
-                        .withColumn("_e_day", F.to_date(parse_java_date("event_date"))).drop("event_date"),
-                        "id_event").drop("load_seq")
-    f = f.join(ev, "id_event")
-    svc = latest_per_key(src.table("services", ["id_service", "price", "load_seq"]), "id_service").drop("load_seq")
-    f = f.join(svc, "id_service")
-    evals = latest_per_key(src.table("evaluations", ["id_reservation", "id_evaluation", "load_seq"]),
-                           "id_reservation").drop("load_seq")
+    # Each side is resolved to one row per key first, so reservation rows move once for each side.
+    svc = latest_values(src.table("services", ["id_service", "price", "load_seq"]), "id_service", {"price": parse_int("price", blank=0)})
+    svc = svc.join(d["service"].select(F.col("service_bkey").alias("id_service"), "service_key"), "id_service")
+    ev = latest_values(src.table("event_plans", ["id_event", "budget", "id_beneficiary", "event_date", "load_seq"]), "id_event", {
+        "_e_day": F.to_date(parse_java_date("event_date")), "budget": parse_int("budget", blank=0), "id_beneficiary": F.col("id_beneficiary")})
+    ev = ev.join(d["event"].select(F.col("bk_event").alias("id_event"), "event_sk"), "id_event").join(season_of_day(season), "_e_day")
+    comp = latest_values(src.table("complaints", ["id_beneficiary", "id_complaint", "load_seq"]), "id_beneficiary",
+                         {"bk_complaint": F.col("id_complaint")})
+    comp = comp.join(d["complaint"].select("bk_complaint", "id_complaint"), "bk_complaint").drop("bk_complaint")
+    ev = ev.join(d["beneficiary"].select("id_beneficiary", F.col("SK_beneficiary").alias("sk_beneficiary")).join(comp, "id_beneficiary"),
+                 "id_beneficiary")
+    evals = latest_values(src.table("evaluations", ["id_reservation", "id_evaluation", "load_seq"]), "id_reservation",
+                          {"id_evaluation": F.col("id_evaluation")})
     evals = evals.join(d["evaluation"].select("id_evaluation", F.col("SK_evaluation").alias("sk_evaluation")),
                        "id_evaluation").drop("id_evaluation")
-    f = f.join(evals, "id_reservation")
-    f = f.join(d["beneficiary"].select("id_beneficiary", F.col("SK_beneficiary").alias("sk_beneficiary")),
-               "id_beneficiary")
-    comp = latest_per_key(src.table("complaints", ["id_beneficiary", "id_complaint", "load_seq"]),
-                          "id_beneficiary").drop("load_seq").withColumnRenamed("id_complaint", "bk_complaint")
-    comp = comp.join(d["complaint"].select("bk_complaint", "id_complaint"), "bk_complaint").drop("bk_complaint")
-    f = f.join(comp, "id_beneficiary")
-    f = f.join(season_of_day(season), "_e_day")
+    keys = d["reservation"].select(F.col("bk_reservation").alias("id_reservation"), "reservation_sk")
+    r = with_computed(src.table("reservations", ["id_reservation", "id_service", "id_event", "final_price"]), _paid=parse_int("final_price", blank=0))
+    f = (r.drop("final_price").join(svc, "id_service").join(ev, "id_event")
+         .join(evals, "id_reservation").join(keys, "id_reservation"))
     return f.select("reservation_sk", "event_sk", "service_key", "sk_evaluation", "sk_beneficiary", "id_complaint",
-                    "sk_saison", parse_int("price", blank=0).alias("price"),
-                    parse_int("budget", blank=0).alias("budget"),
-                    parse_int("final_price", blank=0).alias("final_price"))
+                    "sk_saison", "price", "budget", F.col("_paid").alias("final_price"))
 
 
 # --------------------------------------------------------------------------

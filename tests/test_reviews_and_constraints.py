@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bookwise.plans import dimensions as dims
 from bookwise.plans import quality, reviews
-from bookwise.plans.warehouse import FACT_KEYS
+from bookwise.plans.warehouse import FACT_KEYS, Warehouse
 
 
 def test_violations_of_each_kind_are_counted(spark):
@@ -53,3 +53,16 @@ def test_a_day_has_the_season_that_arrived_last(spark):
     assert found == {datetime.date(2024, 3, 1): 1, datetime.date(2024, 3, 2): 3}
     parsed = dims.season_rows(season.drop("sk_saison").withColumn("weather_description", F.lit(None).cast("string"))).collect()
     assert {r.idSaison: r.event_date.date() for r in parsed}[5] == datetime.date(2024, 3, 1)
+
+
+def test_bookings_of_the_seasonal_fact_move_once_for_each_side(spark, data_root):
+    wh = Warehouse(spark, f"{data_root}/sf0.001")
+    season = spark.createDataFrame([(1, "2024-03-01", 1)], "sk_saison long, event_date string, load_seq long")
+    plan = reviews.build_fact_seasonal(wh.src, wh.dimensions(), season)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    start = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scan = next(k for k, line in enumerate(plan) if "Relation" in line and "final_price#" in line and "id_service#" in line)
+    above, depth = 0, start(plan[scan])
+    for line in reversed(plan[:scan]):
+        if start(line) < depth:
+            above, depth = above + ("Join" in line), start(line)
+    assert above == 4  # services, events, evaluations and the reservation's own key
