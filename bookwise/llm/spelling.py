@@ -30,7 +30,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GROUPS = 32  # letters that agree in their last five bits are counted together: a to z stay apart
 UPPER_LEVELS = 16
 LEAF = 64  # words of a branch that are compared without going further down
-BRANCH = 200_000  # words of a branch that a task holds at a time
+BRANCH = 50_000  # words of a branch that a task holds at a time
+HELD = 20_000  # words of smaller branches that it searches together
+COMPARED = 50_000  # pairs of words that it compares, or sends on, at once
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def letter_counts(words: pa.Array) -> np.ndarray:
     texts = words.to_pylist()
     letters = np.frombuffer("".join(texts).encode("latin-1"), dtype=np.uint8) % GROUPS
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    return np.bincount(row * GROUPS + letters, minlength=len(texts) * GROUPS).reshape(-1, GROUPS)
+    return np.bincount(row * GROUPS + letters, minlength=len(texts) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
 
 
 def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,7 @@ def search(tree: np.ndarray, asked: np.ndarray, surplus: np.ndarray) -> Iterator
     """
     def descend(low: int, high: int, level: int, who: np.ndarray, more: np.ndarray, less: np.ndarray):
         if high - low <= LEAF or level == tree.shape[1]:
-            step = max(1, 1_000_000 // (high - low))
+            step = max(1, COMPARED // (high - low))
             for k in range(0, len(who), step):
                 apart = asked[who[k:k + step], None, level:] - tree[None, low:high, level:]
                 near = ((np.maximum(apart, 0).sum(axis=2) <= more[k:k + step, None])
@@ -88,22 +90,29 @@ def search(tree: np.ndarray, asked: np.ndarray, surplus: np.ndarray) -> Iterator
                 yield from descend(first, last, level + 1, who[alive], more_left[alive], less_left[alive])
 
     if len(tree) and len(asked):
-        yield from descend(0, len(tree), 0, np.arange(len(asked)), surplus, np.ones(len(asked), dtype=np.int64))
+        yield from descend(0, len(tree), 0, np.arange(len(asked)), surplus, np.ones(len(asked), dtype=np.int32))
+
+
+def paired(columns: list[pa.Array], a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
+    """The words and their numbers in rows ``a`` beside those in rows ``b``."""
+    rows = pa.array(np.concatenate(a)), pa.array(np.concatenate(b))
+    return pa.RecordBatch.from_arrays([column.take(r) for r in rows for column in columns], names=["a", "a_n", "b", "b_n"])
 
 
 def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of words whose letter counts stay within the budget."""
-    for table in whole_groups(batches, ["branch", "tile_a", "tile_b"]):
+    for table in whole_groups(batches, ["branch", "tile_a", "tile_b"], HELD):
         branch, spent, tile_a, tile_b, chunk = (table[c].to_numpy() for c in ("branch", "spent", "tile_a", "tile_b", "chunk"))
         starts = group_starts(branch, tile_a, tile_b)
         several = np.flatnonzero(np.diff(starts) > 1)
-        counts = letter_counts(table["word"].combine_chunks())[:, UPPER_LEVELS:]
-        left, right = [], []
+        columns = [table[c].combine_chunks() for c in ("word", "n")]
+        counts = letter_counts(columns[0])[:, UPPER_LEVELS:]
+        left, right, held = [], [], 0
         for low, high in zip(starts[several].tolist(), starts[several + 1].tolist()):
             inner = low + np.flatnonzero(chunk[low:high] == tile_a[low])
             outer = low + np.flatnonzero(chunk[low:high] == tile_b[low])
             inner = inner[np.lexsort(counts[inner].T[::-1])]
-            for query, node in search(counts[inner], counts[outer], 1 - (spent[outer] >= 0)):
+            for query, node in search(counts[inner], counts[outer], 1 - (spent[outer] >= 0).astype(np.int32)):
                 a, b = outer[query], inner[node]
                 short = np.maximum(counts[b] - counts[a], 0).sum(axis=1) + (spent[b] >= 0)
                 fits = (short <= 1) & ((spent[a] != spent[b]) | (spent[a] < 0))
@@ -111,10 +120,12 @@ def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     fits &= a < b  # both words asked
                 left.append(a[fits])
                 right.append(b[fits])
-        if left:
-            a, b = pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
-            yield pa.RecordBatch.from_arrays([table[c].combine_chunks().take(k) for k in (a, b) for c in ("word", "n")],
-                                             names=["a", "a_n", "b", "b_n"])
+                held += len(left[-1])
+                if held >= COMPARED:
+                    yield paired(columns, left, right)
+                    left, right, held = [], [], 0
+        if held:
+            yield paired(columns, left, right)
 
 
 def near_words(words: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice, permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from bookwise.llm.benchmark_overlap import benchmark_overlap
 from bookwise.llm.periodic import periodic_runs
-from bookwise.llm.spelling import spelling_variants
+from bookwise.llm.spelling import meet, spelling_variants
 
 
 def jumble(r, n, words):
@@ -83,6 +86,15 @@ def test_spelling_variants_as_by_brute_force(docs):
     assert spelling_variants(docs([])).count() == 0
 
 
+def test_spelling_search_sends_pairs_on_in_bounded_batches():
+    words = ["".join(p) for p in islice(permutations("bookwise"), 1_500)]  # all have the same letters
+    n, same = len(words), np.zeros(len(words), dtype=np.int32)
+    branch = pa.RecordBatch.from_pydict({"branch": same.astype(np.int64), "spent": same - 1, "word": words, "n": same.astype(np.int64),
+                                         "chunk": same, "tile_a": same, "tile_b": same})
+    sizes = [found.num_rows for found in meet([branch])]
+    assert sum(sizes) == n * (n - 1) // 2 and max(sizes) <= 100_000
+
+
 def runs_of(w, repeats=4, shortest=6):
     found = []
     for q in range(1, len(w) // repeats + 1):
