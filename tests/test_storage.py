@@ -62,7 +62,7 @@ def test_created_warehouse_counts_every_column(spark):
 
 def test_reports_share_the_fact_until_a_sheet_changes(spark, tmp_path):
     src = str(tmp_path / "sheets")
-    shutil.copytree(data_dir("sf0.001"), src)
+    shutil.copytree(data_dir("sf0.001"), src, copy_function=shutil.copyfile)  # the copy stays writable
     first = warehouse.Warehouse.for_reports(spark, src).fact()
     again = warehouse.Warehouse.for_reports(spark, src).fact()
     assert first.inputFiles() == again.inputFiles()
