@@ -71,3 +71,11 @@ def test_reports_share_the_fact_until_a_sheet_changes(spark, tmp_path):
     pq.write_table(pq.read_table(sheet).slice(0, 1_000), sheet)
     changed = warehouse.Warehouse.for_reports(spark, src).fact()
     assert 0 < changed.count() < first.count()
+
+
+def test_reports_read_stored_dimensions(spark):
+    src = data_dir("sf0.001")
+    wh, plain = warehouse.Warehouse.for_reports(spark, src), warehouse.Warehouse(spark, src)
+    for found, expected in ((wh.dim_reservation(), plain.dim_reservation()), (wh.dim_event(), plain.dim_event())):
+        assert not any(f"{src}/" in file for file in found.inputFiles())
+        assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
