@@ -1,3 +1,7 @@
+import contextlib
+import io
+import re
+
 from pyspark.sql import functions as F
 
 from bookwise.plans import dimensions as dims
@@ -73,3 +77,24 @@ def test_a_load_writes_only_what_it_changes(spark, tmp_path):
     last = load([(f"k{i}", "all", i) for i in range(300)])
     assert max(written().items())[1] == last.count() == 1_002
     assert last.where("attr = 'all'").count() == 300
+
+
+def shuffled_inputs(df, column):
+    """The columns of each shuffle of the plan that moves ``column``."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", text.getvalue())
+    return [columns for columns in inputs if re.search(rf"\b{column}#", columns)]
+
+
+def test_long_texts_are_not_shuffled_to_number_them(spark):
+    rows = spark.createDataFrame([(7, "c", 30), (None, "b", 20), (5, "a", 10), (7, "d", 40)],
+                                 "id_evaluation long, comment string, load_seq long")
+    once = dims.evaluation_rows(rows)
+    stored = dims.number_texts(once, dims.EVALUATION)
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, 5, "a"), (2, None, "b"), (3, 7, "d")]
+    assert sorted(map(tuple, dims.number_dimension(once, dims.EVALUATION).collect())) == sorted(map(tuple, stored.collect()))
+    grouped = spark.createDataFrame([(5, "a", 10)], "id_evaluation long, comment string, _first_seq long")
+    assert [c for c in shuffled_inputs(dims.number_dimension(grouped, dims.EVALUATION), "_range") if "comment#" in c]
+    assert not [c for c in shuffled_inputs(dims.number_texts(grouped, dims.EVALUATION), "_range") if "comment#" in c]
