@@ -10,7 +10,6 @@ value.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,65 +62,87 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[str], k: int, sa
     return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_r")
 
 
-FEW_DONORS = 2_000  # one cell holds them all
+FEW_DONORS = 200  # one cell holds them all
+
+
+def close_pairs(waiting: DataFrame, donors: DataFrame, features: list[str], grown: int) -> DataFrame:
+    """Rows of ``waiting`` with the donors in their own grid cell and those around it.
+
+    ``_has`` on both sides is the donor's set of known coordinates, ``_shared``
+    those that both rows know, and ``_width`` the first width of the cells of
+    these two sets.  As cells belong to both sets, a pair is made only once.
+    """
+    spark, width, absent = waiting.sparkSession, F.col("_width") * grown, F.lit(None).cast("long")
+
+    def placed(df: DataFrame, prefix: str) -> DataFrame:
+        return df.withColumns({f"_c{i}": F.when(F.col("_shared").bitwiseAND(F.lit(1 << i)) > 0, F.floor(F.col(prefix + f) / width))
+                               for i, f in enumerate(features)})
+
+    here, cells = placed(waiting, ""), [f"_c{i}" for i in range(len(features))]
+    for c in cells:
+        here = here.withColumn(c, F.explode(F.when(F.col(c).isNull(), F.array(absent)).otherwise(F.sequence(F.col(c) - 1, F.col(c) + 1))))
+    cell = F.xxhash64("_has", "_shared", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in cells])  # an equal key; cells are compared below
+    # Few bytes make many pairs, so the number of tasks must not follow from the bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    here, there = [df.withColumn("_cell", cell).repartition(tasks, "_cell") for df in (here, placed(donors, "_d_"))]
+    same = reduce(lambda a, b: a & b, [F.col(f"h.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("_has", "_shared", *cells)])
+    return here.alias("h").join(there.alias("t"), "_cell").where(same).select(
+        *features, "h._has", "h._width", *[f"_d_{f}" for f in features], "_d_order", "_d_target")
 
 
 def nearest_donors(asked: DataFrame, donors: DataFrame, features: list[str], k: int) -> DataFrame:
     """The ``k`` nearest rows of ``donors`` (``_d_<feature>``, ``_d_order``, ``_d_target``) for each row of ``asked``.
 
-    Both sides are dealt to a grid over the coordinates that they share, and a
-    row looks into its own cell and those around it.  Whatever it does not see
-    there is more than a cell's width away, so it is done once its k-th nearest
-    is closer than that.  The others look again in cells four times as wide,
-    until one covers everything.  Every distance is the one over the
-    coordinates present in both rows, scaled up to all columns.
+    Donors that know the same coordinates are searched together, in a grid
+    over those that the asking row knows too.  Whatever a row does not see in
+    its own cell and those around it is more than a cell's width away, so it is
+    done once its k-th nearest is closer than that.  The others look again in
+    cells four times as wide, until one covers everything.  Every distance is
+    the one over the coordinates present in both rows, scaled up to all columns.
     """
-    n_cols, absent = len(features) + 1, F.lit(None).cast("long")
-    every = asked.select(*features, F.lit(0).alias("_n")).union(donors.select(*[f"_d_{f}" for f in features], F.lit(1)))
-    *spans, number = every.agg(*[F.max(f) - F.min(f) for f in features], F.sum("_n")).first()
-    span = max([float(s) for s in spans if s is not None] + [0.0]) or 1.0
-    size = span if (number or 0) <= FEW_DONORS else span * (8 * k / number) ** (1 / len(features))
-    subsets = [s for n in range(1, len(features) + 1) for s in combinations(range(len(features)), n)]
-
-    def cell(prefix: str, subset: tuple[int, ...]) -> list[Column]:
-        return [F.floor(F.col(prefix + f) / size) if i in subset else absent for i, f in enumerate(features)]
-
-    def dealt(df: DataFrame, prefix: str) -> DataFrame:
-        """A row for each set of coordinates that another row may share."""
-        sets = [F.when(reduce(lambda a, b: a & b, [F.col(prefix + features[i]).isNotNull() for i in s]),
-                       F.struct(F.lit(n).alias("shared"), *[c.alias(f"c{i}") for i, c in enumerate(cell(prefix, s))]))
-                for n, s in enumerate(subsets)]
-        return df.withColumn("_s", F.explode(F.filter(F.array(*sets), lambda c: c.isNotNull()))).select("*", "_s.*").drop("_s")
-
-    found, waiting = [], asked.select(*features).distinct()
+    n_cols = len(features) + 1
+    every = asked.select(*features).union(donors.select(*[f"_d_{f}" for f in features]))
+    span = max([float(s) for s in every.agg(*[F.max(f) - F.min(f) for f in features]).first() if s is not None] + [0.0]) or 1.0
+
+    def known(prefix: str) -> Column:
+        return reduce(lambda a, b: a + b, [F.when(F.col(prefix + f).isNotNull(), 1 << i).otherwise(0) for i, f in enumerate(features)])
+
+    donors = donors.withColumn("_known", known("_d_"))
+    counts = {r["_known"]: r["count"] for r in donors.where("_known > 0").groupBy("_known").count().collect()} or {1: 0}
+    widths = [(has, shared, span if n <= FEW_DONORS else span * (2 * k / n) ** (1 / shared.bit_count()))
+              for has, n in counts.items() for shared in range(1, has + 1) if shared & has == shared]
+    sets = F.inline(F.array(*[F.struct(F.lit(h).alias("_has"), F.lit(s).alias("_shared"), F.lit(w).alias("_width")) for h, s, w in widths]))
+    donors = donors.select("*", sets).where("_has = _known")
+    waiting = asked.select(*features).distinct().withColumn("_known", known("")).select("*", sets).where("_has & _known = _shared").drop("_known")
+
+    group = F.xxhash64(*[F.coalesce(F.col(f).cast("string"), F.lit("-")) for f in features])
+
+    def first(df: DataFrame, *keys: str) -> DataFrame:
+        w = Window.partitionBy("_g", *features, *keys).orderBy("_d", "_d_order")
+        return df.withColumn("_g", group).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+
+    found, grown = [], 1
     while True:
-        there = dealt(donors, "_d_")
-        here = dealt(waiting, "")
-        for i in range(len(features)):
-            around = F.when(F.col(f"c{i}").isNull(), F.array(absent)).otherwise(F.sequence(F.col(f"c{i}") - 1, F.col(f"c{i}") + 1))
-            here = here.withColumn(f"c{i}", F.explode(around))
-        cells = ["shared", *[f"c{i}" for i in range(len(features))]]
-        key = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in cells])  # an equal key; cells are compared below
-        pairs = here.withColumn("_cell", key).alias("h").join(there.withColumn("_cell", key).alias("t"), "_cell")
-        pairs = pairs.where(reduce(lambda a, b: a & b, [F.col(f"h.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cells]))
+        pairs = close_pairs(waiting, donors, features, grown)
         both = [F.col(f).isNotNull() & F.col(f"_d_{f}").isNotNull() for f in features]
         p = reduce(lambda a, b: a + b, [c.cast("int") for c in both])
         squares = reduce(lambda a, b: a + b, [F.when(c, (F.col(f) - F.col(f"_d_{f}")) ** 2).otherwise(0.0) for c, f in zip(both, features)])
-        shares = F.element_at(F.array(*[F.lit(len(s)) for s in subsets]), F.col("h.shared") + 1)
-        pairs = pairs.where(p == shares).select(*features, F.sqrt(F.lit(float(n_cols)) / p * squares).alias("_d"), "_d_order", "_d_target")
-        group = F.xxhash64(*[F.coalesce(F.col(f).cast("string"), F.lit("-")) for f in features])
-        w = Window.partitionBy("_g", *features)
-        ranked = (pairs.withColumn("_g", group).withColumn("_r", F.row_number().over(w.orderBy("_d", "_d_order"))).where(F.col("_r") <= k)
-                  .withColumn("_sure", (F.count("*").over(w) == k) & (F.max("_d").over(w) <= size)).drop("_g"))
-        if size >= span:
-            found.append(ranked)
-            return reduce(DataFrame.unionByName, found).drop("_sure")
-        ranked = materialize(ranked)
-        found.append(ranked.where("_sure"))
-        sure = ranked.where("_sure").select(*[F.col(f).alias(f"_s_{f}") for f in features]).distinct()
-        same = reduce(lambda a, b: a & b, [F.col(f).eqNullSafe(F.col(f"_s_{f}")) for f in features])
-        waiting = materialize(waiting.join(sure, same, "left_anti"))
-        size *= 4
+        ranked = first(pairs.select(*features, "_has", "_width", F.sqrt(F.lit(float(n_cols)) / p * squares).alias("_d"), "_d_order", "_d_target"), "_has")
+        columns = [*features, "_has", "_d", "_d_order", "_d_target"]
+        if min(w for _, _, w in widths) * grown >= span:
+            found.append(ranked.select(*columns))
+            break
+        w = Window.partitionBy("_g", *features, "_has")
+        seen = (F.count("*").over(w) == k) & (F.max("_d").over(w) <= F.col("_width") * grown)
+        sure = materialize(ranked.withColumn("_sure", seen | (F.col("_width") * grown >= span)).where("_sure").select(*columns))
+        found.append(sure)
+        done = sure.select(*[F.col(c).alias(f"_s_{c}") for c in (*features, "_has")]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in (*features, "_has")])
+        waiting = materialize(waiting.where(F.col("_width") * grown < span).join(done, same, "left_anti"))
+        if waiting.isEmpty():
+            break
+        grown *= 4
+    return first(reduce(DataFrame.unionByName, found)).drop("_g", "_has")
 
 
 def knn_impute(df: DataFrame, id_col: str, order_col: str, target: str, features: list[str],

@@ -91,3 +91,12 @@ def test_nearest_donors_as_by_all_pairs(spark, monkeypatch, few):
                 apart.append(((3 / len(both) * sum((p - q) ** 2 for p, q in both)) ** .5, d[2]))
         nearest = sorted(apart)[:3]
         assert {n for _, n in nearest} == got.get(a, set()) or abs(nearest[-1][0] - sorted(apart)[3][0]) < 1e-9
+
+
+def test_donors_are_compared_with_near_rows_only(spark, monkeypatch):
+    made, close_pairs = [], impute.close_pairs
+    monkeypatch.setattr(impute, "close_pairs", lambda *a: made.append(close_pairs(*a)) or made[-1])
+    r = random.Random(3)
+    rows = [(n, *[None if r.random() < .02 else r.random() for _ in "xyz"], r.random() if n % 4 else None) for n in range(8_000)]
+    impute.knn_impute(spark.createDataFrame(rows, "id long, x double, y double, z double, t double"), "id", "id", "t", ["x", "y", "z"])
+    assert sum(pairs.count() for pairs in made) < 2_000 * 6_000 / 10
