@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import io
 import posixpath
-import re
 import zipfile
 from functools import reduce
 from xml.etree import ElementTree as ET
@@ -26,11 +25,11 @@ from bookwise.sources import storage
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_ROW, _CELL, _VALUE, _TEXT = (f"{_NS}{tag}" for tag in ("row", "c", "v", "t"))
+_DIGITS = "0123456789"
 
 
-def _col_index(ref: str) -> int:
-    letters = _CELL_REF.match(ref).group(1)
+def _col_index(letters: str) -> int:
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)
@@ -38,7 +37,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{_NS}t"))
+    if len(el) == 1 and len(el[0]) == 1 and el[0][0].tag == _TEXT:  # one plain text, as most cells have
+        return el[0][0].text or ""
+    return "".join(t.text or "" for t in el.iter(_TEXT))
 
 
 def sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -58,6 +59,7 @@ def iter_rows(data: bytes, sheet: str | None):
     """Yield (sheet name, row number, list of cell texts) for the chosen sheet(s)."""
     z = zipfile.ZipFile(io.BytesIO(data))
     shared: list[str] = []
+    places: dict[str, int] = {}  # of columns by their letters
     if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_NS}si")]
     for name, path in sheet_paths(z):
@@ -65,19 +67,22 @@ def iter_rows(data: bytes, sheet: str | None):
             continue
         with z.open(path) as fh:
             for _, el in ET.iterparse(fh, events=("end",)):
-                if el.tag != f"{_NS}row":
+                if el.tag != _ROW:
                     continue
                 cells: dict[int, str] = {}
-                for c in el.iter(f"{_NS}c"):
+                for c in el.iter(_CELL):
                     kind = c.get("t")
                     if kind == "inlineStr":
                         val = _text(c)
                     else:
-                        v = c.find(f"{_NS}v")
+                        v = c.find(_VALUE)
                         if v is None or v.text is None:
                             continue
                         val = shared[int(v.text)] if kind == "s" else v.text
-                    cells[_col_index(c.get("r"))] = val
+                    letters = c.get("r").rstrip(_DIGITS)
+                    if letters not in places:
+                        places[letters] = _col_index(letters)
+                    cells[places[letters]] = val
                 width = max(cells) + 1 if cells else 0
                 yield name, int(el.get("r")), [cells.get(i) for i in range(width)]
                 el.clear()
